@@ -288,3 +288,168 @@ def plan_budget_global(spark: SparkSession, folder: str, budget: float = DEFAULT
     budgets = spark.createDataFrame([("global", float(budget))], "scenario string, budget double")
     plan = BudgetPlan(tables.campaign_records(spark, folder), budgets, by=())
     return plan.recommendations.select("channel", "marginal_roi", "recommended_budget", "even_split_budget")
+
+
+def plan_budget_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The planning job on ISO-week periods."""
+    from spendplan.plans.budget import weekly_plan
+
+    plan = weekly_plan(tables.campaign_records(spark, folder), tables.budget_scenarios(spark, folder))
+    return plan.recommendation_table()
+
+
+def plan_budget_current_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The planning job on current record versions only."""
+    from spendplan.plans.budget import current_records_plan
+
+    plan = current_records_plan(tables.campaign_records(spark, folder), tables.budget_scenarios(spark, folder))
+    return plan.recommendation_table()
+
+
+def portfolio_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """One company-wide budget split across every brand and channel."""
+    p = _plan(spark, folder)
+    return A.portfolio_allocation(p.coefficients.select("brand", "channel", "coefficient"), p.budgets).select(
+        "brand", "channel", "spend", "incremental_revenue"
+    )
+
+
+# --- record versions and quality --------------------------------------------------
+
+
+def merge_campaign_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every source line."""
+    from spendplan.operators.records import current_records, curated_view
+
+    return curated_view(current_records(tables.campaign_records(spark, folder)))
+
+
+def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines delivered more than once, per export file."""
+    from spendplan.operators.records import duplicate_records as duplicates
+
+    return duplicates(tables.campaign_records(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-loading clean rows per brand and load month."""
+    from spendplan.operators.records import late_arrivals as late
+
+    return late(tables.campaign_records(spark, folder))
+
+
+def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """History over all lines against current versions only, per brand."""
+    from spendplan.operators.records import restatement_impact as impact
+
+    return impact(tables.campaign_records(spark, folder))
+
+
+# --- campaigns ----------------------------------------------------------------------
+
+
+def _clean_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    from spendplan.operators.campaigns import DELIVERY
+
+    return clean_records(tables.campaign_records(spark, folder), keep=DELIVERY)
+
+
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, revenue, ROI and delivery per campaign with its master data."""
+    from spendplan.operators.campaigns import campaign_performance as performance
+
+    return performance(_clean_with_delivery(spark, folder), tables.campaigns(spark, folder))
+
+
+def top_campaigns_by_roi(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-ROI campaigns within each brand."""
+    from spendplan.operators.campaigns import campaign_performance as performance
+    from spendplan.operators.campaigns import top_campaigns_by_roi as top
+
+    return top(performance(_clean_with_delivery(spark, folder), tables.campaigns(spark, folder)))
+
+
+def campaign_flight_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend outside each campaign's flight or off its primary channel."""
+    from spendplan.operators.campaigns import campaign_flight_compliance as compliance
+
+    return compliance(clean_records(tables.campaign_records(spark, folder)), tables.campaigns(spark, folder))
+
+
+def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery funnel per brand and channel."""
+    from spendplan.operators.campaigns import channel_funnel as funnel
+
+    return funnel(_clean_with_delivery(spark, folder))
+
+
+# --- approximate summaries ---------------------------------------------------------------
+
+
+def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of line cost per brand and channel."""
+    from spendplan.operators.approx import approx_cost_quantiles as quantiles
+
+    return quantiles(clean_records(tables.campaign_records(spark, folder)))
+
+
+def approx_distinct_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct campaigns per brand and channel."""
+    from spendplan.operators.approx import approx_distinct_campaigns as distinct
+
+    return distinct(clean_records(tables.campaign_records(spark, folder)))
+
+
+def approx_top_campaigns_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest-spend campaigns per brand."""
+    from spendplan.operators.approx import top_campaigns_by_spend
+
+    return top_campaigns_by_spend(clean_records(tables.campaign_records(spark, folder)))
+
+
+# --- checks --------------------------------------------------------------------------------
+
+
+def validate_budget_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every budget row before planning."""
+    from spendplan.operators.checks import validate_budget_scenarios as validate
+
+    return validate(tables.budget_scenarios(spark, folder), clean_records(tables.campaign_records(spark, folder)))
+
+
+def channel_name_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel spellings of a brand that differ only in case or white space."""
+    from spendplan.operators.checks import channel_name_clashes as clashes
+
+    return clashes(H.channel_list(_cells(spark, folder), BY_BRAND))
+
+
+# --- model evaluation -----------------------------------------------------------------------
+
+
+def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
+    """Train R^2 on earlier periods and test R^2 on the latest fifth, per brand."""
+    from spendplan.operators.evaluation import holdout_r2 as holdout
+
+    return holdout(_cells(spark, folder), BY_BRAND)
+
+
+def alpha_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated error of each ridge penalty per brand."""
+    from spendplan.operators.evaluation import alpha_cross_validation as cv
+
+    return cv(_cells(spark, folder), BY_BRAND)
+
+
+def rolling_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel coefficients on trailing 365-day windows at quarter ends."""
+    from spendplan.operators.evaluation import rolling_coefficients as rolling
+
+    return rolling(_cells(spark, folder), BY_BRAND)
+
+
+def bootstrap_coefficient_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap percentile intervals of every channel coefficient."""
+    from spendplan.operators.evaluation import bootstrap_coefficient_intervals as bootstrap
+
+    return bootstrap(_cells(spark, folder), BY_BRAND)

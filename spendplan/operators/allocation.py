@@ -289,7 +289,7 @@ def score_spend_plans(plan_lines: DataFrame, coefficients: DataFrame, fitted_seg
             "total_spend",
             projected.alias("projected_revenue"),
             optimal.alias("optimal_revenue"),
-            F.greatest(optimal - projected, F.lit(0.0)).alias("gap"),
+            F.when(F.col("_valid"), F.greatest(optimal - projected, F.lit(0.0))).alias("gap"),
         )
     )
 
@@ -368,3 +368,56 @@ def financial_summary_display(summary: DataFrame, by: Sequence[str] = ("brand",)
         F.coalesce(fixed_text(F.col("incremental_roi"), 2), F.lit("")).alias("incremental_roi"),
         F.coalesce(value_add, F.lit("")).alias("optimization_value_add"),
     )
+
+
+PORTFOLIO_BUCKETS = 256  # ranges of coefficient values that prefix sums are split into
+
+
+def water_level(coefficients: DataFrame, budget: float, buckets: int = PORTFOLIO_BUCKETS) -> tuple[float, int]:
+    """(lambda, number of pairs) of one water-filling over every row of ``coefficients``.
+
+    lambda = max over m of (beta_1 + ... + beta_m) / (B + m) over all rows
+    sorted by beta descending. Rows with equal beta are merged first (the
+    maximum is reached at the end of a run of equal values), then the
+    running sums are computed per quantile range of beta and shifted by the
+    totals of the ranges above -- so no task sorts the whole list, and the
+    driver reads only the range bounds and two numbers.
+    """
+    values = coefficients.groupBy("coefficient").agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = values.agg(F.percentile_approx("coefficient", probs, 10 * buckets)).first()[0] or []
+    bounds = sorted(set(float(b) for b in bounds))
+    above = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+    ranged = values.withColumn("_range", F.size(F.filter(above, lambda b: b > F.col("coefficient"))))
+    local = Window.partitionBy("_range").orderBy(F.desc("coefficient")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranged = ranged.withColumn("_m", F.sum("_n").over(local)).withColumn(
+        "_cum", F.sum(F.col("coefficient") * F.col("_n")).over(local)
+    )
+    # one row per range: at most ``buckets`` rows, so a single ordered window is bounded
+    totals = ranged.groupBy("_range").agg(
+        F.sum("_n").alias("_range_n"), F.sum(F.col("coefficient") * F.col("_n")).alias("_range_sum")
+    )
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_range",
+        F.coalesce(F.sum("_range_n").over(earlier), F.lit(0)).alias("_m0"),
+        F.coalesce(F.sum("_range_sum").over(earlier), F.lit(0.0)).alias("_cum0"),
+    )
+    ends = ranged.join(F.broadcast(offsets), "_range")
+    ratio = (F.col("_cum0") + F.col("_cum")) / (F.lit(float(budget)) + F.col("_m0") + F.col("_m"))
+    row = ends.agg(F.max(ratio).alias("lam"), F.sum("_n").alias("n")).first()
+    return float(row["lam"] or 0.0), int(row["n"] or 0)
+
+
+def portfolio_allocation(coefficients: DataFrame, budgets: DataFrame, baseline: str = "baseline") -> DataFrame:
+    """Split the sum of the baseline budgets across every (segment, channel) pair at once."""
+    total = usable_budgets(budgets).filter(F.col("scenario") == baseline).agg(F.sum("budget")).first()[0]
+    budget = float(total or 0.0)
+    lam, n = water_level(coefficients, budget)
+    if lam > 0:
+        spend = F.greatest(F.lit(0.0), F.col("coefficient") / F.lit(lam) - F.lit(1.0))
+    else:
+        spend = F.lit(budget / n if n else 0.0)
+    return coefficients.withColumn("spend", spend).withColumn("incremental_revenue", incremental_revenue())

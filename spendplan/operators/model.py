@@ -23,13 +23,11 @@ No data-sized group ever reaches Python, the driver or a single task.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -38,15 +36,9 @@ from pyspark.sql import types as T
 
 from spendplan.config import DEFAULT_ALPHA
 from spendplan.operators.grid import period_cells, segment_channels
-from spendplan.operators import nnls
 from spendplan.operators.nnls import nonnegative_quadratic_solve
 from spendplan.operators.segments import drop_stand_in, join_on, keys
 
-# Executors need not have this package installed: the solve step's Python
-# code travels with the task, pickled by value.
-for _module in (nnls, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
-
 _MOMENTS = (
     "flatten(transform(sequence(0, size(x) - 1), "
     "i -> transform(sequence(i, size(x) - 1), j -> x[i] * x[j])))"

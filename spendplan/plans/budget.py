@@ -219,3 +219,22 @@ def run_planning_job(
         _write(df, out_dir, name)
     names = ["rejects", "cells", "coefficients", "fit_status", "plan", *outputs]
     return {n: os.path.join(out_dir, n) for n in names}
+
+
+def weekly_periods(clean: DataFrame) -> DataFrame:
+    """Clean rows with the period replaced by the Monday starting its ISO week (a date)."""
+    return clean.withColumn("period", F.to_date(F.date_trunc("week", F.col("period"))))
+
+
+def weekly_plan(records: DataFrame, budgets: DataFrame, **kw) -> BudgetPlan:
+    """The planning job on weekly periods."""
+    require_columns(records)
+    return BudgetPlan(None, budgets, clean_rows=weekly_periods(clean_records(records)), **kw)
+
+
+def current_records_plan(records: DataFrame, budgets: DataFrame, **kw) -> BudgetPlan:
+    """The planning job on the current version of every source line."""
+    from spendplan.operators.records import current_records
+
+    require_columns(records)
+    return BudgetPlan(current_records(records), budgets, **kw)
