@@ -20,10 +20,11 @@ WHITESPACE_CLASS = (
 
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a leading point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# The two accepted date layouts, checked before the calendar check.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# The two accepted date layouts, checked before the calendar check. Patterns
+# end in \z: a bare $ would also match before a trailing line break.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Characters removed from a cost before it is read: currency sign and commas.
 CURRENCY_CHARACTERS = r"[$,]"

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendplan.operators.cleaning import with_clean
 from spendplan.operators.history import net_roi
 
 DELIVERY = ("Impressions", "Clicks", "Conversions")
@@ -117,3 +118,46 @@ def channel_funnel(clean: DataFrame) -> DataFrame:
         ratio("conversions", "clicks").alias("cvr"),
         ratio("spend", "conversions").alias("cost_per_conversion"),
     )
+
+
+# --- reference SQL (DuckDB) over the views campaign_records and campaigns ------------
+
+CAMPAIGN_PERFORMANCE_SQL = with_clean(
+    """SELECT m.campaign_id, m.campaign_name, m.brand, t.spend, t.revenue,
+       CASE WHEN t.spend > 0 THEN (t.revenue - t.spend) / t.spend END AS roi,
+       t.impressions, t.clicks, t.conversions
+FROM (SELECT campaign_id, sum(cost) AS spend, sum(revenue) AS revenue,
+             CAST(sum(Impressions) AS BIGINT) AS impressions, CAST(sum(Clicks) AS BIGINT) AS clicks,
+             CAST(sum(Conversions) AS BIGINT) AS conversions
+      FROM clean GROUP BY campaign_id) t
+JOIN campaigns m ON m.campaign_id = t.campaign_id"""
+)
+
+TOP_CAMPAIGNS_BY_ROI_SQL = f"""SELECT brand, CAST(rank AS INTEGER) AS rank, campaign_id, spend, roi FROM (
+  SELECT brand, campaign_id, spend, roi,
+         row_number() OVER (PARTITION BY brand ORDER BY roi DESC, campaign_id) AS rank
+  FROM ({CAMPAIGN_PERFORMANCE_SQL}) WHERE spend > 0)
+WHERE rank <= {TOP_CAMPAIGNS}"""
+
+CAMPAIGN_FLIGHT_COMPLIANCE_SQL = with_clean(
+    """SELECT m.campaign_id, m.brand, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(c.period AS DATE) < m.start_date) AS before_start,
+       count(*) FILTER (WHERE m.end_date IS NOT NULL AND CAST(c.period AS DATE) > m.end_date) AS after_end,
+       count(*) FILTER (WHERE c.channel IS DISTINCT FROM m.primary_channel) AS off_channel,
+       coalesce(sum(c.cost) FILTER (WHERE CAST(c.period AS DATE) < m.start_date
+                   OR (m.end_date IS NOT NULL AND CAST(c.period AS DATE) > m.end_date)), 0) AS off_flight_spend
+FROM clean c JOIN campaigns m ON m.campaign_id = c.campaign_id
+GROUP BY m.campaign_id, m.brand"""
+)
+
+CHANNEL_FUNNEL_SQL = with_clean(
+    """SELECT brand, channel, spend, impressions, clicks, conversions,
+       CASE WHEN impressions <> 0 THEN clicks / impressions END AS ctr,
+       CASE WHEN clicks <> 0 THEN conversions / clicks END AS cvr,
+       CASE WHEN conversions <> 0 THEN spend / conversions END AS cost_per_conversion
+FROM (SELECT brand, channel, sum(cost) AS spend,
+             CAST(coalesce(sum(Impressions), 0) AS BIGINT) AS impressions,
+             CAST(coalesce(sum(Clicks), 0) AS BIGINT) AS clicks,
+             CAST(coalesce(sum(Conversions), 0) AS BIGINT) AS conversions
+      FROM clean GROUP BY brand, channel)"""
+)

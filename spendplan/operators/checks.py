@@ -5,7 +5,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spendplan.operators.cleaning import with_clean
 from spendplan.operators.segments import join_on
 
 
@@ -22,7 +24,7 @@ def validate_budget_scenarios(budgets: DataFrame, clean: DataFrame) -> DataFrame
     return joined.select("scenario_id", "brand", "scenario", status.alias("status"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_channel(names: pd.Series) -> pd.Series:
     """Case-folded, white space trimmed and inner runs collapsed to one space."""
     return names.map(lambda s: None if s is None else " ".join(s.casefold().split()))
@@ -41,3 +43,15 @@ def channel_name_clashes(channels: DataFrame) -> DataFrame:
         .filter(F.col("_spellings") >= 2)
         .select("brand", "channel", "normalized")
     )
+
+
+# --- reference SQL (DuckDB) over the views budget_scenarios and campaign_records -----
+
+VALIDATE_BUDGET_SCENARIOS_SQL = with_clean(
+    """SELECT b.scenario_id, b.brand, b.scenario,
+       CASE WHEN b.budget IS NULL THEN 'missing_budget'
+            WHEN b.budget < 0 THEN 'negative_budget'
+            WHEN NOT EXISTS (SELECT 1 FROM clean c WHERE c.brand IS NOT DISTINCT FROM b.brand) THEN 'no_history'
+            ELSE 'ok' END AS status
+FROM budget_scenarios b"""
+)

@@ -20,6 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendplan.config import MISSING_TOKENS as _TOKENS
+from spendplan.functions.parsing import DATE_PATTERN as _DATE
+from spendplan.functions.parsing import DECIMAL_PATTERN as _DEC
+from spendplan.functions.parsing import WHITESPACE_CLASS as _WS
 from spendplan.functions.parsing import (
     cost_text_to_number,
     is_missing,
@@ -155,3 +159,84 @@ def parse_acquisition_cost(raw: DataFrame) -> DataFrame:
         F.when(~is_missing("Acquisition_Cost"), cost).alias("cost"),
         value_state("Acquisition_Cost", cost).alias("cost_state"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# The same reading rules stated in SQL over a view named campaign_records, used
+# to check the DataFrame operators. Built from the constants above so both
+# sides share one token list and one set of patterns.
+
+_TOKEN_LIST = ", ".join("'" + t + "'" for t in _TOKENS)
+_DEC_RE2 = _DEC.replace("\\z", "$")
+# a real clock time: hours 00-23, minutes and seconds 00-59
+_DATE_RE2 = _DATE.replace("\\z", "$").replace(
+    "[0-9]{2}:[0-9]{2}:[0-9]{2}", "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+)
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_TOKEN_LIST}))"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+VALIDATED_RECORDS_SQL = f"""
+validated AS (
+  SELECT *,
+    CASE
+      WHEN NOT {_missing_sql('Acquisition_Cost')} AND cost_value IS NULL THEN 'malformed_cost'
+      WHEN NOT {_missing_sql('ROI')} AND roi_value IS NULL THEN 'malformed_roi'
+      WHEN {_missing_sql('Date')} THEN 'missing_date'
+      WHEN period_value IS NULL THEN 'bad_date'
+      WHEN {_missing_sql('Channel_Used')} THEN 'missing_channel'
+      WHEN {_missing_sql('Acquisition_Cost')} THEN 'missing_cost'
+      WHEN {_missing_sql('ROI')} THEN 'missing_roi'
+      ELSE 'ok'
+    END AS status
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_full_match(cost_text, '{_DEC_RE2}') THEN TRY_CAST(cost_text AS DOUBLE) END AS cost_value,
+      CASE WHEN regexp_full_match(roi_text, '{_DEC_RE2}') THEN TRY_CAST(roi_text AS DOUBLE) END AS roi_value,
+      CASE WHEN regexp_full_match(Date, '{_DATE_RE2}') THEN TRY_CAST(Date AS TIMESTAMP) END AS period_value
+    FROM (
+      SELECT *,
+        {_strip_sql("regexp_replace(Acquisition_Cost, '[$,]', '', 'g')")} AS cost_text,
+        {_strip_sql('ROI')} AS roi_text
+      FROM source_records
+    )
+  )
+)"""
+
+CLEAN_ROWS_SQL = VALIDATED_RECORDS_SQL + """,
+clean AS (
+  SELECT Record_ID AS record_id, Campaign_ID AS campaign_id, Brand AS brand, period_value AS period,
+         Channel_Used AS channel, cost_value AS cost, roi_value AS roi,
+         cost_value * (1 + CASE WHEN roi_value < -1 THEN -1 ELSE roi_value END) AS revenue,
+         Region AS region, Impressions, Clicks, Conversions, Loaded_At
+  FROM validated WHERE status = 'ok'
+)"""
+
+
+def with_clean(sql: str, ctes: tuple[str, ...] = (), source: str = "campaign_records") -> str:
+    """Prefix ``sql`` with the CTEs ``validated`` and ``clean`` over ``source``, then ``ctes``."""
+    more = "".join(",\n" + c for c in ctes)
+    return f"WITH source_records AS (SELECT * FROM {source}), {CLEAN_ROWS_SQL}{more}\n{sql}"
+
+
+CLEAN_CAMPAIGN_RECORDS_SQL = with_clean(
+    "SELECT record_id, campaign_id, brand, period, channel, cost, roi, revenue FROM clean"
+)
+
+PARSE_ACQUISITION_COST_SQL = with_clean(
+    f"""SELECT Record_ID AS record_id, Acquisition_Cost AS acquisition_cost,
+       CASE WHEN {_missing_sql('Acquisition_Cost')} THEN NULL ELSE cost_value END AS cost,
+       CASE WHEN {_missing_sql('Acquisition_Cost')} THEN 'missing'
+            WHEN cost_value IS NULL THEN 'malformed' ELSE 'ok' END AS cost_state
+FROM validated"""
+)
+
+VALIDATE_CAMPAIGN_RECORDS_SQL = with_clean(
+    "SELECT Record_ID AS record_id, Source_File AS source_file, Loaded_At AS loaded_at, status FROM validated"
+)

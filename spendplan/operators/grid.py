@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendplan.operators.history import with_cells
 from spendplan.operators.segments import drop_stand_in, join_on, keys, with_keys
 
 
@@ -113,3 +114,29 @@ def spend_pivot(grid: DataFrame, by: Sequence[str] = ("brand",)) -> DataFrame:
     names = sorted(r[0] for r in grid.select("channel").distinct().collect())
     k = list(by)
     return grid.groupBy(*k, "period").pivot("channel", names).agg(F.first("spend"))
+
+
+# --- reference SQL (DuckDB) over the view campaign_records ------------------------
+
+GRID_SQL = """grid AS (
+  SELECT p.brand, p.period, ch.channel, coalesce(c.total_spend, 0.0) AS spend, p.revenue
+  FROM (SELECT brand, period, sum(total_revenue) AS revenue FROM cells GROUP BY brand, period) p
+  JOIN (SELECT DISTINCT brand, channel FROM cells) ch ON p.brand IS NOT DISTINCT FROM ch.brand
+  LEFT JOIN cells c ON c.brand IS NOT DISTINCT FROM p.brand AND c.period = p.period AND c.channel = ch.channel
+)"""
+
+PREPARE_MODEL_MATRIX_SQL = with_cells("SELECT brand, period, channel, spend, revenue FROM grid", (GRID_SQL,))
+
+LOG_FEATURES_SQL = with_cells(
+    "SELECT brand, period, channel, spend, CASE WHEN spend > -1 THEN ln(1 + spend) END AS log_spend FROM grid",
+    (GRID_SQL,),
+)
+
+SEGMENT_FIT_STATUS_SQL = with_cells(
+    """SELECT p.brand, p.n_periods, ch.n_channels, p.n_invalid_cells,
+       CASE WHEN p.n_invalid_cells > 0 THEN 'invalid_log' WHEN p.n_periods < 2 THEN 'single_period' ELSE 'ok' END AS status
+FROM (SELECT brand, count(DISTINCT period) AS n_periods,
+             count(*) FILTER (WHERE total_spend <= -1) AS n_invalid_cells FROM cells GROUP BY brand) p
+JOIN (SELECT brand, count(DISTINCT channel) AS n_channels FROM cells GROUP BY brand) ch
+  ON p.brand IS NOT DISTINCT FROM ch.brand"""
+)

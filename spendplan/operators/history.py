@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendplan.operators.cleaning import with_clean
 from spendplan.operators.segments import drop_stand_in, keys, with_keys
 
 
@@ -129,3 +130,62 @@ def data_profile(validated: DataFrame, raw_columns: int) -> DataFrame:
         F.col("n_channels").cast("long"),
         (F.col("n_named_brands") + F.coalesce(F.col("null_brand"), F.lit(0))).cast("long").alias("n_brands"),
     )
+
+
+# --- reference SQL (DuckDB) over the view campaign_records ------------------------
+
+CELLS_SQL = """cells AS (
+  SELECT brand, period, channel, sum(cost) AS total_spend, sum(revenue) AS total_revenue,
+         count(*) AS n_rows
+  FROM clean GROUP BY brand, period, channel
+)"""
+
+
+def with_cells(sql: str, ctes: tuple[str, ...] = ()) -> str:
+    """Prefix ``sql`` with the clean rows and the ``cells`` CTE, then ``ctes``."""
+    return with_clean(sql, (CELLS_SQL, *ctes))
+
+
+CHANNEL_PERIOD_TOTALS_SQL = with_cells("SELECT * FROM cells")
+
+PERIOD_REVENUE_SQL = with_cells(
+    "SELECT brand, period, sum(total_revenue) AS revenue FROM cells GROUP BY brand, period"
+)
+
+SPEND_REVENUE_TREND_SQL = with_cells(
+    "SELECT brand, period, sum(total_spend) AS total_spend, sum(total_revenue) AS total_revenue "
+    "FROM cells GROUP BY brand, period"
+)
+
+CHANNEL_LIST_SQL = with_cells(
+    "SELECT brand, channel, count(DISTINCT period) AS n_periods FROM cells GROUP BY brand, channel"
+)
+
+HISTORICAL_TOTALS_SQL = with_clean(
+    "SELECT brand, sum(cost) AS total_spend, sum(revenue) AS total_revenue, count(*) AS n_rows "
+    "FROM clean GROUP BY brand"
+)
+
+HISTORICAL_ROI_SQL = with_clean(
+    "SELECT brand, sum(cost) AS total_spend, sum(revenue) AS total_revenue, "
+    "CASE WHEN sum(cost) > 0 THEN (sum(revenue) - sum(cost)) / sum(cost) END AS historical_roi "
+    "FROM clean GROUP BY brand"
+)
+
+CHANNEL_HISTORICAL_ROI_SQL = with_clean(
+    "SELECT brand, channel, sum(cost) AS spend, sum(revenue) AS revenue, "
+    "CASE WHEN sum(cost) > 0 THEN (sum(revenue) - sum(cost)) / sum(cost) END AS roi "
+    "FROM clean GROUP BY brand, channel"
+)
+
+INVALID_LOG_CELLS_SQL = with_cells(
+    "SELECT brand, period, channel, total_spend FROM cells WHERE total_spend <= -1"
+)
+
+DATA_PROFILE_SQL = with_clean(
+    """SELECT (SELECT count(*) FROM campaign_records) AS raw_rows,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'campaign_records') AS raw_columns,
+       count(*) AS clean_rows, count(DISTINCT period) AS n_periods, count(DISTINCT channel) AS n_channels,
+       count(DISTINCT brand) + max(CASE WHEN brand IS NULL THEN 1 ELSE 0 END) AS n_brands
+FROM clean"""
+)

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendplan.operators.cleaning import clean_records
+from spendplan.operators.cleaning import clean_records, with_clean
 
 RAW_COLUMNS = (
     "Record_ID",
@@ -156,3 +156,57 @@ def restatement_impact(raw: DataFrame) -> DataFrame:
         total("revenue", ~is_all).alias("current_revenue"),
         (F.count(F.when(is_all, F.lit(1))) - F.count(F.when(~is_all, F.lit(1)))).alias("extra_rows"),
     )
+
+
+# --- reference SQL (DuckDB) over the view campaign_records ------------------------
+
+# versions compared field by field, null lowest; the remaining columns settle
+# rows that tie on every version field, as the struct order of current_records does
+_ORDER_SQL = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in (*VERSION_ORDER, *[c for c in RAW_COLUMNS if c not in VERSION_ORDER and c != "Record_ID"])
+)
+
+_CURRENT_SQL = f"""current_records AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY Record_ID
+      ORDER BY {_ORDER_SQL}) AS _rank
+    FROM campaign_records) WHERE _rank = 1
+)"""
+
+MERGE_CAMPAIGN_CORRECTIONS_SQL = f"""WITH {_CURRENT_SQL}
+SELECT Record_ID AS record_id, Campaign_ID AS campaign_id, Brand AS brand, Date AS date,
+       Channel_Used AS channel_used, Acquisition_Cost AS acquisition_cost, ROI AS roi,
+       Source_File AS source_file, Loaded_At AS loaded_at
+FROM current_records"""
+
+DUPLICATE_RECORDS_SQL = f"""SELECT Source_File AS source_file, count(*) AS duplicate_groups, sum(n - 1) AS extra_rows
+FROM (SELECT Source_File, count(*) AS n FROM campaign_records
+      GROUP BY {", ".join(RAW_COLUMNS)} HAVING count(*) >= 2)
+GROUP BY Source_File"""
+
+LATE_ARRIVALS_SQL = with_clean(
+    """SELECT brand, CAST(date_trunc('month', Loaded_At) AS DATE) AS load_month, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(Loaded_At) - epoch_us(period) > 7 * 86400000000) AS late_rows,
+       coalesce(sum(cost) FILTER (WHERE epoch_us(Loaded_At) - epoch_us(period) > 7 * 86400000000), 0) AS late_spend,
+       CAST(floor(max(epoch_us(Loaded_At) - epoch_us(period)) / 86400000000) AS BIGINT) AS max_delay_days
+FROM clean GROUP BY ALL"""
+)
+
+
+def _clean_sums(source: str) -> str:
+    return with_clean(
+        "SELECT brand, sum(cost) AS spend, sum(revenue) AS revenue, count(*) AS n FROM clean GROUP BY brand",
+        source=source,
+    )
+
+
+RESTATEMENT_IMPACT_SQL = f"""WITH {_CURRENT_SQL},
+a AS ({_clean_sums('campaign_records')}),
+c AS ({_clean_sums('current_records')})
+SELECT coalesce(a.brand, c.brand) AS brand,
+       coalesce(a.spend, 0) AS all_spend, coalesce(a.revenue, 0) AS all_revenue,
+       coalesce(c.spend, 0) AS current_spend, coalesce(c.revenue, 0) AS current_revenue,
+       coalesce(a.n, 0) - coalesce(c.n, 0) AS extra_rows
+FROM a FULL OUTER JOIN c ON a.brand IS NOT DISTINCT FROM c.brand"""

@@ -45,3 +45,12 @@ def required_column_report(df: DataFrame, required: Sequence[str] = REQUIRED_COL
         ]
     )
     return spark.createDataFrame([(c, c in present) for c in required], schema)
+
+
+# Reference SQL (DuckDB): presence of each required column in the view campaign_records.
+CHECK_REQUIRED_COLUMNS_SQL = (
+    "SELECT r.column_name, r.column_name IN (SELECT column_name FROM information_schema.columns "
+    "WHERE table_name = 'campaign_records') AS present FROM (VALUES "
+    + ", ".join(f"('{c}')" for c in REQUIRED_COLUMNS)
+    + ") AS r(column_name)"
+)
