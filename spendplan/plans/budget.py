@@ -34,7 +34,8 @@ class BudgetPlan:
     records   raw campaign records (the export's columns)
     budgets   by..., scenario, budget
     by        segment key columns of the clean rows (brand, region, ...)
-    clean     optionally, already-cleaned rows to plan from instead of records
+    clean_rows optionally, already-cleaned rows to plan from instead of records
+    cells_rows optionally, ready (by..., period, channel) cells to plan from
     """
 
     records: DataFrame | None
@@ -45,6 +46,7 @@ class BudgetPlan:
     strict: bool = False
     clean_rows: DataFrame | None = None
     extra_keep: tuple[str, ...] = field(default_factory=tuple)
+    cells_rows: DataFrame | None = None
 
     def __post_init__(self):
         if self.records is not None:
@@ -67,6 +69,8 @@ class BudgetPlan:
 
     @cached_property
     def cells(self) -> DataFrame:
+        if self.cells_rows is not None:
+            return self.cells_rows
         return H.channel_period_totals(self.clean, self.by)
 
     @cached_property
