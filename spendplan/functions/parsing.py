@@ -18,6 +18,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same white space as characters, for trimming.
+WHITESPACE_CHARACTERS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a leading point, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -27,7 +34,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Characters removed from a cost before it is read: currency sign and commas.
-CURRENCY_CHARACTERS = r"[$,]"
+CURRENCY_CHARACTERS = "$,"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,7 +49,8 @@ def is_missing(c: Column | str) -> Column:
 
 
 def strip_outer_whitespace(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove white space (``WHITESPACE_CHARACTERS``) from both ends; a character-set trim, no regex."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARACTERS))
 
 
 def read_decimal(c: Column | str) -> Column:
@@ -53,7 +61,7 @@ def read_decimal(c: Column | str) -> Column:
 
 def cost_text_to_number(c: Column | str) -> Column:
     """Cost text with every ``$`` and comma removed, read as a decimal."""
-    return read_decimal(F.regexp_replace(_col(c), CURRENCY_CHARACTERS, ""))
+    return read_decimal(F.translate(_col(c), CURRENCY_CHARACTERS, ""))
 
 
 def value_state(raw: Column | str, value: Column) -> Column:

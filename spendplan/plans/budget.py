@@ -20,6 +20,7 @@ from spendplan.config import DEFAULT_ALPHA, DEFAULT_BASE_SPEND
 from spendplan.operators import allocation as A
 from spendplan.operators import history as H
 from spendplan.operators.cleaning import clean_records, rejected_records
+from spendplan.operators.lineage import materialize
 from spendplan.operators.model import ResponseFit, fit_response_model
 from spendplan.operators.segments import join_on, keys, with_keys, drop_stand_in
 from spendplan.sources.columns import require_columns
@@ -71,11 +72,13 @@ class BudgetPlan:
     def cells(self) -> DataFrame:
         if self.cells_rows is not None:
             return self.cells_rows
-        return H.channel_period_totals(self.clean, self.by)
+        return materialize(H.channel_period_totals(self.clean, self.by))
 
     @cached_property
     def fit(self) -> ResponseFit:
-        return fit_response_model(self.cells, self.by, self.alpha)
+        fit = fit_response_model(self.cells, self.by, self.alpha)
+        fit.solutions = materialize(fit.solutions)
+        return fit
 
     @cached_property
     def coefficients(self) -> DataFrame:
