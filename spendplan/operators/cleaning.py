@@ -240,3 +240,8 @@ FROM validated"""
 VALIDATE_CAMPAIGN_RECORDS_SQL = with_clean(
     "SELECT Record_ID AS record_id, Source_File AS source_file, Loaded_At AS loaded_at, status FROM validated"
 )
+
+RECORD_QUARANTINE_COUNTS_SQL = with_clean(
+    "SELECT Source_File AS source_file, status, count(*) AS n_rows FROM validated "
+    "WHERE status <> 'ok' GROUP BY Source_File, status"
+)
