@@ -84,12 +84,16 @@ def parse_period(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def _num(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def floored_roi(roi: Column | str) -> Column:
-    """ROI with a floor of -1; null stays null (unlike ``greatest``)."""
-    roi = _col(roi)
+    """ROI (a number) with a floor of -1; null stays null (unlike ``greatest``)."""
+    roi = _num(roi)
     return F.when(roi < -1.0, F.lit(-1.0)).otherwise(roi)
 
 
 def revenue_from(cost: Column | str, roi: Column | str) -> Column:
     """Revenue implied by a cost and its return ratio: cost x (1 + max(roi, -1))."""
-    return _col(cost) * (F.lit(1.0) + floored_roi(roi))
+    return _num(cost) * (F.lit(1.0) + floored_roi(roi))

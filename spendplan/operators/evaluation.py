@@ -23,6 +23,7 @@ from spendplan.operators.model import (
     solve_units,
     sufficient_statistics,
 )
+from spendplan.operators.lineage import materialize
 from spendplan.operators.segments import drop_stand_in, join_on, keys, with_keys
 
 
@@ -65,7 +66,7 @@ def holdout_r2(cells: DataFrame, by: Sequence[str] = ("brand",), alpha: float =
     design, _, k = _design(cells, by)
     pos = period_positions(design, k)
     n_test = F.floor(F.col("n_total") / test_share)
-    tagged = pos.withColumn("is_test", F.col("pos") >= F.col("n_total") - n_test)
+    tagged = materialize(pos.withColumn("is_test", F.col("pos") >= F.col("n_total") - n_test))
     train = tagged.filter(~F.col("is_test"))
     sol = solve_units(sufficient_statistics(train, k), k, [alpha]).select(*k, "beta", "intercept")
     pred = join_on(tagged, sol, k).withColumn("fitted", F.col("intercept") + dot(F.col("x"), F.col("beta")))
@@ -102,7 +103,7 @@ def alpha_cross_validation(cells: DataFrame, by: Sequence[str] = ("brand",),
     """Blocked, time-ordered cross-validated error of each ridge penalty per segment."""
     design, _, k = _design(cells, by)
     pos = period_positions(design, k).filter(F.col("n_total") >= folds)
-    pos = pos.withColumn("fold", F.floor(F.lit(folds) * F.col("pos") / F.col("n_total")).cast("int"))
+    pos = materialize(pos.withColumn("fold", F.floor(F.lit(folds) * F.col("pos") / F.col("n_total")).cast("int")))
     # every period trains the folds it is not in
     train = pos.withColumn(
         "train_fold",
@@ -148,7 +149,8 @@ def rolling_coefficients(cells: DataFrame, by: Sequence[str] = ("brand",), alpha
     )
     windowed = c.withColumn("window_end", F.explode(ends)).drop("_day", "_last_end")
     unit = [*k, "window_end"]
-    fit = fit_response_model(windowed, unit, alpha)
+    fit = fit_response_model(materialize(windowed), unit, alpha)
+    fit.solutions = materialize(fit.solutions)
     coefs = fit.coefficients
     sizes = fit.status.filter(F.col("fit_ok") & (F.col("n_periods") >= 2)).select(*unit, "n_periods")
     out = join_on(coefs, sizes, unit)
@@ -159,34 +161,22 @@ N_REPLICATES = 200  # bootstrap refits per segment
 INTERVAL = (0.025, 0.975)  # two-sided 95 % percentile interval
 
 
-def poisson_one(u, terms: int = 12):
-    """A Poisson(1) draw from a uniform u in [0, 1) by inverse CDF, capped at ``terms``."""
-    cdf, p = 0.0, math.exp(-1.0)
-    draw = None
-    for n in range(terms):
-        cdf += p
-        p /= n + 1
-        draw = F.when(u < F.lit(cdf), F.lit(float(n))) if draw is None else draw.when(u < F.lit(cdf), F.lit(float(n)))
-    return draw.otherwise(F.lit(float(terms)))
-
-
 def bootstrap_coefficient_intervals(cells: DataFrame, by: Sequence[str] = ("brand",), alpha: float = DEFAULT_ALPHA,
                                     replicates: int = N_REPLICATES, seed: int = 17,
                                     interval: tuple[float, float] = INTERVAL) -> DataFrame:
     """Percentile intervals of each channel coefficient from Poisson-bootstrap refits.
 
-    Resampling periods with replacement is done the distributed way: every
-    (period, replicate) gets an independent Poisson(1) multiplicity derived
-    from a hash of its keys, used as a weight in the replicate's moment sums.
-    The same seed gives the same intervals on any partitioning.
+    Resampling periods with replacement is done the distributed way (the
+    Poisson bootstrap): every (period, replicate) gets an independent
+    Poisson(1) multiplicity derived from a hash of its keys, used as a weight
+    in the replicate's moment sums. The same seed gives the same intervals on
+    any partitioning.
     """
     design, _, k = _design(cells, by)
-    reps = design.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    h = F.xxhash64(*[F.col(c) for c in k], F.col("period"), F.col("replicate"), F.lit(seed))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
-    reps = reps.withColumn("w", poisson_one(u))
+    design = materialize(design)
     unit = [*k, "replicate"]
-    sol = solve_units(sufficient_statistics(reps, unit, weight="w"), unit, [alpha])
+    stats = sufficient_statistics(design, k, replicates=replicates, seed=seed)
+    sol = solve_units(stats, unit, [alpha])
     draws = sol.select(*k, "replicate", F.explode(F.arrays_zip("channels", "beta")).alias("z")).select(
         *k, F.col("z.channels").alias("channel"), F.col("z.beta").alias("coefficient")
     )

@@ -11,10 +11,11 @@ How it runs on Spark:
 
 1. each period becomes one row with its dense log-spend vector x (length K);
 2. the sufficient statistics [1, x, y~, y~^2, x*y~, x_i*x_j (i <= j)] are
-   summed per segment by ``Summarizer`` -- a JVM aggregate with map-side
-   partial merging, so a segment with a third of all rows is combined in
-   every task before its single K^2-sized buffer per task is shuffled;
-   y~ = y - (segment mean of y) keeps the sums free of cancellation;
+   summed per segment inside each task (NumPy, one matrix product per Arrow
+   batch), so a segment with a third of all rows leaves each task as one
+   K^2-sized partial row; the partials are merged on the JVM by
+   ``Summarizer``; y~ = y - (segment mean of y) keeps the sums free of
+   cancellation;
 3. one row per segment (O(K^2) numbers) goes to a small NumPy solve of the
    non-negative problem (``nonnegative_quadratic_solve``) in ``mapInPandas``.
 
@@ -23,6 +24,7 @@ No data-sized group ever reaches Python, the driver or a single task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,11 +41,6 @@ from spendplan.operators.grid import period_cells, segment_channels
 from spendplan.operators.nnls import nonnegative_quadratic_solve
 from spendplan.operators.segments import drop_stand_in, join_on, keys
 
-_MOMENTS = (
-    "flatten(transform(sequence(0, size(x) - 1), "
-    "i -> transform(sequence(i, size(x) - 1), j -> x[i] * x[j])))"
-)
-
 
 def log_spend_vector(spend: Column) -> Column:
     """ln(1 + s) element-wise; null where s <= -1."""
@@ -89,21 +86,103 @@ def design_rows(periods: DataFrame, segments: DataFrame, by: Sequence[str]) -> D
     )
 
 
-def sufficient_statistics(design: DataFrame, unit: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Per fitting unit: summed moment vector ``m`` plus the unit's channels and shift."""
-    yc = F.col("revenue") - F.col("y_shift")
-    z = F.concat(
-        F.array(F.lit(1.0)),
-        F.col("x"),
-        F.array(yc, yc * yc),
-        F.transform("x", lambda v: v * yc),
-        F.expr(_MOMENTS),
+_CDF_TERMS = 16  # Poisson(1) probabilities kept for bootstrap weights
+_POISSON_CDF = np.cumsum([math.exp(-1.0) / math.factorial(n) for n in range(_CDF_TERMS)])
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix64(z: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser: a well-mixed 64-bit hash of each element."""
+    with np.errstate(over="ignore"):
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return z ^ (z >> np.uint64(31))
+
+
+def poisson_weights(row_seeds: np.ndarray, replicates: int) -> np.ndarray:
+    """(rows x replicates) Poisson(1) draws, a pure function of each row's seed and the replicate."""
+    seeds = row_seeds.astype(np.int64).view(np.uint64)[:, None]
+    with np.errstate(over="ignore"):
+        counters = seeds + _GOLDEN * (np.arange(1, replicates + 1, dtype=np.uint64)[None, :])
+    u = (_mix64(counters) >> np.uint64(11)).astype(np.float64) * (1.0 / (1 << 53))
+    return np.searchsorted(_POISSON_CDF, u, side="right").astype(np.float64)
+
+
+def _moment_rows(X: np.ndarray, yc: np.ndarray) -> np.ndarray:
+    """Per row: [1, x, y~, y~^2, x*y~, x_i*x_j for i <= j]."""
+    n, K = X.shape
+    iu, ju = np.triu_indices(K)
+    return np.hstack([np.ones((n, 1)), X, yc[:, None], (yc * yc)[:, None], X * yc[:, None], X[:, iu] * X[:, ju]])
+
+
+def sufficient_statistics(design: DataFrame, unit: Sequence[str], replicates: int = 0, seed: int = 17,
+                          flush_units: int = 256) -> DataFrame:
+    """Per fitting unit: summed moment vector ``m`` plus the unit's channels and shift.
+
+    Each task sums the moment vectors of its rows per unit with NumPy (one
+    matrix product per batch), so what leaves a task is one partial row per
+    unit; the partials are merged on the JVM by ``Summarizer``. With
+    ``replicates`` > 0 every row also gets Poisson(1) bootstrap weights per
+    replicate (derived from a hash of its unit, period and ``seed``), and the
+    unit gains a ``replicate`` column.
+    """
+    unit = list(unit)
+    rows = design.select(
+        *unit, "channels", "x", "revenue", "y_shift", "y_constant",
+        F.xxhash64(*[F.col(c) for c in unit], F.col("period").cast("string"), F.lit(seed)).alias("_seed"),
     )
-    rows = design.select(*unit, "channels", "y_shift", "y_constant", array_to_vector(z).alias("z"),
-                         *([F.col(weight).cast("double").alias("_w")] if weight else []))
-    summed = Summarizer.sum(F.col("z"), F.col("_w")) if weight else Summarizer.sum(F.col("z"))
-    return rows.groupBy(*unit).agg(
-        vector_to_array(summed).alias("m"),
+    key_fields = [rows.schema[c] for c in unit]
+    extra = [T.StructField("replicate", T.IntegerType())] if replicates else []
+    schema = T.StructType(
+        key_fields
+        + extra
+        + [
+            T.StructField("channels", T.ArrayType(T.StringType())),
+            T.StructField("y_shift", T.DoubleType()),
+            T.StructField("y_constant", T.BooleanType()),
+            T.StructField("m", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    names = schema.fieldNames()
+
+    def partial_sums(batches):
+        acc: dict = {}
+
+        def flush():
+            out = []
+            for key, (channels, shift, constant, m) in acc.items():
+                base = dict(zip(unit, key))
+                if replicates:
+                    out.extend({**base, "replicate": r, "channels": channels, "y_shift": shift,
+                                "y_constant": constant, "m": m[r].tolist()} for r in range(replicates))
+                else:
+                    out.append({**base, "channels": channels, "y_shift": shift, "y_constant": constant,
+                                "m": m.tolist()})
+            acc.clear()
+            return pd.DataFrame(out, columns=names)
+
+        for pdf in batches:
+            for key, g in pdf.groupby(unit, dropna=False, sort=False):
+                key = key if isinstance(key, tuple) else (key,)
+                key = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in key)
+                X = np.vstack(g["x"].to_numpy()).astype(np.float64)
+                yc = (g["revenue"] - g["y_shift"]).to_numpy(dtype=np.float64)
+                Z = _moment_rows(X, yc)
+                part = poisson_weights(g["_seed"].to_numpy(), replicates).T @ Z if replicates else Z.sum(axis=0)
+                first = g.iloc[0]
+                if key in acc:
+                    acc[key][3] += part
+                else:
+                    acc[key] = [list(first["channels"]), float(first["y_shift"]), bool(first["y_constant"]), part]
+            if len(acc) >= flush_units:
+                yield flush()
+        if acc:
+            yield flush()
+
+    partials = rows.mapInPandas(partial_sums, schema)
+    group = [*unit, *(["replicate"] if replicates else [])]
+    return partials.groupBy(*group).agg(
+        vector_to_array(Summarizer.sum(array_to_vector(F.col("m")))).alias("m"),
         F.first("channels").alias("channels"),
         F.first("y_shift").alias("y_shift"),
         F.first("y_constant").alias("y_constant"),
