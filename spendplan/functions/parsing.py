@@ -53,15 +53,33 @@ def strip_outer_whitespace(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE_CHARACTERS))
 
 
+def is_decimal_text(c: Column | str) -> Column:
+    """True when the text, white space stripped, is a plain decimal.
+
+    Every such text reads as a number, so this alone says whether
+    ``read_decimal`` gives a value, without paying for the conversion.
+    """
+    return strip_outer_whitespace(c).rlike(DECIMAL_PATTERN)
+
+
 def read_decimal(c: Column | str) -> Column:
     """The number a text spells, or null when it is not a plain decimal."""
     stripped = strip_outer_whitespace(c)
     return F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
 
 
+def _without_currency(c: Column | str) -> Column:
+    return F.translate(_col(c), CURRENCY_CHARACTERS, "")
+
+
 def cost_text_to_number(c: Column | str) -> Column:
     """Cost text with every ``$`` and comma removed, read as a decimal."""
-    return read_decimal(F.translate(_col(c), CURRENCY_CHARACTERS, ""))
+    return read_decimal(_without_currency(c))
+
+
+def is_cost_text(c: Column | str) -> Column:
+    """True when ``cost_text_to_number`` gives a value for the text."""
+    return is_decimal_text(_without_currency(c))
 
 
 def value_state(raw: Column | str, value: Column) -> Column:

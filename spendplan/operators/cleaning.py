@@ -26,6 +26,8 @@ from spendplan.functions.parsing import DECIMAL_PATTERN as _DEC
 from spendplan.functions.parsing import WHITESPACE_CLASS as _WS
 from spendplan.functions.parsing import (
     cost_text_to_number,
+    is_cost_text,
+    is_decimal_text,
     is_missing,
     parse_period,
     read_decimal,
@@ -98,9 +100,26 @@ def quarantine_summary(status: DataFrame) -> DataFrame:
     )
 
 
+def usable() -> Column:
+    """True exactly for the raw rows whose status is ``ok``.
+
+    Stated with pattern checks only: a missing token never matches a number
+    or date pattern, and a text that matches the number pattern always
+    converts. Catalyst pushes a row filter below the projection that reads
+    the fields, so filtering on the status itself would parse every kept
+    field twice, once in the filter and once in the projection.
+    """
+    return (
+        is_cost_text("Acquisition_Cost")
+        & is_decimal_text("ROI")
+        & parse_period("Date").isNotNull()
+        & ~is_missing("Channel_Used")
+    )
+
+
 def _keep_usable(validated: DataFrame, strict: bool) -> DataFrame:
     if not strict:
-        return validated.filter(F.col("status") == "ok")
+        return validated.filter(usable())
     # One CASE predicate: a malformed row raises before any other filter can
     # discard it.
     return validated.filter(

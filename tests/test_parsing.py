@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendplan.config import MISSING_TOKENS
 from spendplan.functions.parsing import cost_text_to_number, is_missing, parse_period, read_decimal, revenue_from
-from spendplan.operators.cleaning import clean_records, parse_acquisition_cost, validate_records
+from spendplan.operators.cleaning import clean_records, parse_acquisition_cost, usable, validate_records
 from spendplan.sources.columns import MissingColumnsError
 from tests.rows import DIRTY, raw_records
 
@@ -139,3 +139,17 @@ def test_cost_states(spark):
 def test_typed_input_reads_like_text(spark):
     df = spark.createDataFrame([(1234.5, 2.0)], "c double, r double")
     assert df.select(cost_text_to_number("c"), read_decimal("r")).first() == (1234.5, 2.0)
+
+
+def test_usable_rows_are_exactly_the_ok_status(spark):
+    # Made-up texts: every missing token, near-tokens, odd numbers and dates.
+    texts = list(MISSING_TOKENS) + [None, " NA", "$", "$,", "1e999", "-1e-999", ".5", "5.", "+-1", "\u30005\u3000",
+                                    "2021-02-29", "2024-02-29", "2021-01-01 24:00:00", "2021-01-01 23:59:59", "x"]
+    fields = []
+    for i, t in enumerate(texts):
+        fields += [("2021-01-01", "Email", t, "1"), ("2021-01-01", "Email", "5", t),
+                   (t, "Email", "5", "1"), ("2021-01-01", t, "5", "1")]
+    validated = validate_records(raw_records(spark, fields))
+    flags = validated.select("Record_ID", (F.col("status") == "ok").alias("ok"), usable().alias("usable")).collect()
+    assert all(r.ok == bool(r.usable) for r in flags)
+    assert any(r.ok for r in flags) and not all(r.ok for r in flags)
