@@ -23,6 +23,7 @@ from spendplan.operators.cleaning import (
 )
 from spendplan.operators.grid import log_features as log_features_of
 from spendplan.operators.grid import model_grid, spend_pivot as spend_pivot_of
+from spendplan.operators.lineage import materialize
 from spendplan.plans.budget import BudgetPlan
 from spendplan.sources import tables
 from spendplan.sources.columns import required_column_report
@@ -129,8 +130,12 @@ def log_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide spend matrix per brand and period."""
-    return spend_pivot_of(model_grid(_cells(spark, folder), BY_BRAND), BY_BRAND)
+    """Wide spend matrix per brand and period.
+
+    The pivot first reads the channel names, then builds the matrix; the cells
+    are materialized once so the raw records are scanned and parsed only once.
+    """
+    return spend_pivot_of(model_grid(materialize(_cells(spark, folder)), BY_BRAND), BY_BRAND)
 
 
 # --- the model ------------------------------------------------------------------
