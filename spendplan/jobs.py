@@ -39,6 +39,16 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
     return H.channel_period_totals(clean_records(tables.campaign_records(spark, folder)), BY_BRAND)
 
 
+def _shared_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells computed once, for queries that run several Spark jobs over them.
+
+    Such a query reads the cells along differently pruned branches, whose
+    exchanges Spark cannot reuse; materializing the small cells table keeps
+    the raw records from being scanned and parsed once per branch.
+    """
+    return materialize(_cells(spark, folder))
+
+
 # --- cleaning ---------------------------------------------------------------
 
 
@@ -135,7 +145,7 @@ def spend_pivot(spark: SparkSession, folder: str) -> DataFrame:
     The pivot first reads the channel names, then builds the matrix; the cells
     are materialized once so the raw records are scanned and parsed only once.
     """
-    return spend_pivot_of(model_grid(materialize(_cells(spark, folder)), BY_BRAND), BY_BRAND)
+    return spend_pivot_of(model_grid(_shared_cells(spark, folder), BY_BRAND), BY_BRAND)
 
 
 # --- the model ------------------------------------------------------------------
@@ -436,25 +446,25 @@ def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
     """Train R^2 on earlier periods and test R^2 on the latest fifth, per brand."""
     from spendplan.operators.evaluation import holdout_r2 as holdout
 
-    return holdout(_cells(spark, folder), BY_BRAND)
+    return holdout(_shared_cells(spark, folder), BY_BRAND)
 
 
 def alpha_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated error of each ridge penalty per brand."""
     from spendplan.operators.evaluation import alpha_cross_validation as cv
 
-    return cv(_cells(spark, folder), BY_BRAND)
+    return cv(_shared_cells(spark, folder), BY_BRAND)
 
 
 def rolling_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Channel coefficients on trailing 365-day windows at quarter ends."""
     from spendplan.operators.evaluation import rolling_coefficients as rolling
 
-    return rolling(_cells(spark, folder), BY_BRAND)
+    return rolling(_shared_cells(spark, folder), BY_BRAND)
 
 
 def bootstrap_coefficient_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Bootstrap percentile intervals of every channel coefficient."""
     from spendplan.operators.evaluation import bootstrap_coefficient_intervals as bootstrap
 
-    return bootstrap(_cells(spark, folder), BY_BRAND)
+    return bootstrap(_shared_cells(spark, folder), BY_BRAND)
