@@ -131,12 +131,12 @@ def data_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled (brand, period, channel) spend grid with period revenue."""
-    return model_grid(_cells(spark, folder), BY_BRAND)
+    return model_grid(_shared_cells(spark, folder), BY_BRAND)
 
 
 def log_features(spark: SparkSession, folder: str) -> DataFrame:
     """ln(1 + spend) over the zero-filled grid."""
-    return log_features_of(model_grid(_cells(spark, folder), BY_BRAND), BY_BRAND)
+    return log_features_of(model_grid(_shared_cells(spark, folder), BY_BRAND), BY_BRAND)
 
 
 def spend_pivot(spark: SparkSession, folder: str) -> DataFrame:
