@@ -6,8 +6,8 @@ checks the total length that the last one states, and undoes the chunked
 transfer framing of the payload. Equal payloads are stored once; later
 captures are revisit records that name the stored one.
 
-Archives are gzip files of records that end in two line breaks, which Spark's
-text source writes and splits by itself. So no file is ever held in memory
+Archives are gzip files, which Spark's text source writes record by record
+and splits at the version lines; chunks are cut so that none occurs in a payload. So no file is ever held in memory
 whole, only single segments and the record that they form.
 """
 
@@ -31,7 +31,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK, SEGMENT = 8192, 65_536
 #: Smaller payloads are always stored.
 REVISITED_FROM = 1000
-#: What a reader that splits at record ends could take for the start of a record.
+#: What a reader that splits files at version lines could take for the start of a record.
 FALSE_START = re.compile(rb"(?<=W)ARC/1")
 
 
@@ -125,8 +125,8 @@ CAPTURE = list(FIELDS)[:5]
 
 
 def parsed(value: bytes) -> tuple:
-    """The ``FIELDS`` and the block of a record; raises ValueError unless its length is the stated one."""
-    head, _, block = value.removeprefix(VERSION).partition(b"\r\n\r\n")
+    """The ``FIELDS`` and the block of a record without its version line; raises ValueError unless its length is the stated one."""
+    head, _, block = value.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n") if ": " in line)
     length = int(fields["Content-Length"])
     if len(block) < length or block[length:] not in (b"", RECORD_END.encode()):
@@ -172,8 +172,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
         return in_batches((capture(*row) for row in rows_of(batches)), captures)
 
-    # Split where one record ends and the next begins: the first of a file keeps its version line, the last its end.
-    lines = spark.read.option("lineSep", RECORD_END + VERSION.decode()).text(path)
+    # Split at version lines, so every value but the empty one before the first is a record.
+    lines = spark.read.option("lineSep", VERSION.decode()).text(path).where("value <> ''")
     segmented = F.substring_index("value", RECORD_END, 1).contains("\r\nWARC-Segment-Number: ")
     value = F.col("value").cast("binary").alias("value")
     parts = lines.where(segmented).select(value).mapInArrow(segments, ", ".join(f"{name} string" for name in FIELDS) + ", block binary")
