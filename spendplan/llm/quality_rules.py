@@ -17,11 +17,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Labelled documents that a list is learned from, taken by a hash of their ids.
 SAMPLE = 20_000
 SYMBOLS = "#*$%&|<>"
-STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_marks long"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks")
 
 
 def statistics(text: str | None) -> tuple[int, ...]:
@@ -47,10 +48,9 @@ def statistics(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated, text.count("!") + text.count("?"))
 
 
-@F.pandas_udf(STATISTICS)
+@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS]))
 def text_statistics(texts: pd.Series) -> pd.DataFrame:
-    names = [field.split()[0] for field in STATISTICS.split(", ")]
-    return pd.DataFrame([statistics(text) for text in texts], columns=names, dtype="int64")
+    return pd.DataFrame([statistics(text) for text in texts], columns=list(STATISTICS), dtype="int64")
 
 
 def features(stats: Column) -> dict[str, Column]:
@@ -166,10 +166,9 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``docs``: doc_id, text. A null text has no words and fails. Repeated rows are judged each.
     """
     stats = F.col("stats")
-    names = [field.split()[0] for field in STATISTICS.split(", ")][:5]
     rule = rejected_by(stats, fit_rules(docs, labels))
     return docs.select("doc_id", text_statistics("text").alias("stats")).select(
-        "doc_id", *[stats[n].alias(n) for n in names], base_failed(stats).alias("base_failed"),
+        "doc_id", *[stats[n].alias(n) for n in STATISTICS[:5]], base_failed(stats).alias("base_failed"),
         (~base_failed(stats) & rule.isNull()).alias("kept"), rule.alias("rule"))
 
 

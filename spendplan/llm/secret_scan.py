@@ -4,8 +4,8 @@ The patterns find assignments of passwords and keys, access key ids and long
 hexadecimal strings. Two first-order Markov models then judge every other
 long token: one of random strings, one of ordinary identifiers. A token is a
 secret if its characters' transitions are much likelier under the first. The
-models are counted from labelled tokens, by default the corpus's own: what
-the patterns found is random, every other long token ordinary.
+models are counted from labelled tokens. By default what the patterns found
+and a set of drawn strings are random, every other long token is ordinary.
 
 Everything is a Spark expression over whole texts. Positions are code points,
 the end exclusive.
@@ -13,9 +13,8 @@ the end exclusive.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendplan.llm.shared import stored
@@ -24,12 +23,17 @@ from spendplan.llm.shared import stored
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order in which spans that start together are listed.
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
-#: Tokens that the models judge; their characters run from "+" to "z".
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+#: Tokens that the models learn from, and the length from which they judge; characters run from "+" to "z".
+TOKEN, JUDGED = "[A-Za-z0-9+/_=-]{16,}", 20
+#: Random strings that are drawn to complete the training samples.
+DRAWN = 2000
 FIRST, WIDTH = ord("+"), ord("z") - ord("+") + 1
 #: Log-likelihood ratio that a token must reach, in all and for each transition.
 EVIDENCE, EVIDENCE_EACH = 12.0, 0.35
 
+#: Transitions that a model's fallback counts for, from each character.
+FALLBACK = 200.0
+
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -72,6 +76,12 @@ def labelled_tokens(rows: DataFrame) -> DataFrame:
         rows.select(F.explode("tokens.value").alias("token"), F.lit(False).alias("random")))
 
 
+def random_strings(spark: SparkSession, count: int = DRAWN) -> DataFrame:
+    """Samples of random base64 text, from hashes, so they are the same each time: token, random."""
+    drawn = F.regexp_replace(F.base64(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256))), "=", "")
+    return spark.range(count).select(drawn.alias("token"), F.lit(True).alias("random"))
+
+
 def place(token: Column, at: Column) -> Column:
     return F.ascii(F.substring(token, at, F.lit(1))) - FIRST
 
@@ -86,33 +96,33 @@ def fit_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every transition (row by first character).
 
     ``samples``: token, random. Transitions are counted on Spark; at most
-    2 × 80² counts reach the driver. Half a count is added to each, so a model
-    without samples judges every transition alike.
+    2 × 80² counts reach the driver. Where a model has seen little, random
+    strings fall back on equal chances for all characters and ordinary ones on
+    how often each character occurs; without samples nothing looks random.
     """
     steps = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: transition(F.col("token"), i))
     counted = samples.where(F.length("token") > 1).select("random", F.explode(steps).alias("step")).where("step is not null").groupBy("random", "step").count().collect()
-    counts = {True: [0.5] * WIDTH * WIDTH, False: [0.5] * WIDTH * WIDTH}
+    counts = np.zeros((2, WIDTH, WIDTH))
     for row in counted:
-        counts[row["random"]][row["step"]] += row["count"]
-
-    def logs(of: list[float]) -> list[float]:
-        totals = [sum(of[a * WIDTH:(a + 1) * WIDTH]) for a in range(WIDTH)]
-        return [math.log(n / totals[i // WIDTH]) for i, n in enumerate(of)]
-
-    return [round(a - b, 4) for a, b in zip(logs(counts[True]), logs(counts[False]))]
+        counts[int(row["random"])][divmod(row["step"], WIDTH)] = row["count"]
+    characters = counts[0].sum(axis=0) + 1
+    fallback = np.stack([characters / characters.sum(), np.full(WIDTH, 1 / WIDTH)])
+    chances = (counts + FALLBACK * fallback[:, None, :]) / (counts.sum(axis=2, keepdims=True) + FALLBACK)
+    return np.log(chances[1] / chances[0]).round(4).ravel().tolist()
 
 
 def looks_random(token: Column, ratios: list[float]) -> Column:
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     evidence = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
                            lambda total, i: total + F.coalesce(F.get(table, transition(token, i)), F.lit(0.0)))
-    return evidence >= F.greatest(F.lit(EVIDENCE), EVIDENCE_EACH * (F.length(token) - 1))
+    return (F.length(token) >= JUDGED) & (evidence >= F.greatest(F.lit(EVIDENCE), EVIDENCE_EACH * (F.length(token) - 1)))
 
 
 def judged(rows: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Scanned ``rows`` with ``spans``, the patterns' and the models', in place of the tokens."""
     if samples is None:
-        samples = labelled_tokens(stored(rows.where((F.size("base") > 0) | (F.size("tokens") > 0)).select("base", "tokens")))
+        found = stored(rows.where((F.size("base") > 0) | (F.size("tokens") > 0)).select("base", "tokens"))
+        samples = labelled_tokens(found).unionByName(random_strings(rows.sparkSession))
     ratios = fit_markov(samples)
     return rows.withColumn("spans", F.array_sort(F.concat("base", F.filter("tokens", lambda t: looks_random(t["value"], ratios))))).drop("tokens")
 
@@ -122,7 +132,7 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
 
     A span has start, end, kind and value. ``docs``: text and any other
     columns; a null text has no spans. ``samples`` (token, random) train the
-    models in place of the corpus's own tokens. Repeated rows are scanned each.
+    models in place of the corpus's own tokens and the drawn strings. Repeated rows are scanned each.
     """
     return judged(scanned(docs), samples)
 
