@@ -44,13 +44,13 @@ def propagated(pieces: DataFrame, capacity: float, shards: int, rounds: int) ->
     for _ in range(rounds):
         loads = stored(every.join(pieces.groupBy("shard").agg(F.sum("mass").alias("load")), "shard", "left").select(
             "shard", (F.lit(capacity) - F.coalesce("load", F.lit(0))).alias("room")))
-        held = pieces.groupBy("link", "shard").agg(F.sum("mass").alias("held")).join(loads, "shard").withColumn(
+        held = pieces.groupBy("link", "shard").agg(F.sum("mass").alias("held"), F.max("mass").alias("heaviest")).join(loads, "shard").withColumn(
             # equal neighbourhoods prefer another shard for each link
             "pull", F.struct("held", F.xxhash64("link", "shard").alias("tie"), "shard"))
         of_link = Window.partitionBy("link")
-        # a shard is open while a hundredth of it is free
-        best = F.max(F.when(F.col("room") > capacity / 100, F.col("pull"))).over(of_link)
-        wishes = held.withColumn("best", best).where(F.col("best") > F.col("pull")).select(
+        # a shard is open to a link while any of its pieces fits
+        best = F.max(F.when(F.col("room") >= F.col("largest"), F.col("pull"))).over(of_link)
+        wishes = held.withColumn("largest", F.max("heaviest").over(of_link)).withColumn("best", best).where(F.col("best") > F.col("pull")).select(
             "link", "shard", F.col("best.shard").alias("target"))
         moves = accepted(pieces.join(wishes, ["link", "shard"]), "target", loads).where("fits").select("link", "piece", "target")
         moves = stored(moves)
