@@ -334,9 +334,10 @@ def portfolio_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_campaign_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every source line."""
-    from spendplan.operators.records import current_records, curated_view
+    from spendplan.operators.records import VERSION_ORDER, current_records, curated_view
 
-    return curated_view(current_records(tables.campaign_records(spark, folder)))
+    needed = tables.campaign_records(spark, folder).select("Record_ID", "Campaign_ID", "Brand", *VERSION_ORDER)
+    return curated_view(current_records(needed))
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,7 +145,8 @@ def optimization_gain(plan: DataFrame, by: Sequence[str] = ("brand",), scenario:
             F.sum("incremental_revenue").alias("optimal_revenue"),
             F.sum("even_revenue").alias("even_revenue"),
         )
-        .withColumn("gain", F.col("optimal_revenue") - F.col("even_revenue"))
+        # the optimum can't be worse than the even split; rounding may say so
+        .withColumn("gain", F.greatest(F.col("optimal_revenue") - F.col("even_revenue"), F.lit(0.0)))
     )
 
 
@@ -301,7 +302,7 @@ def historical_mix_gain(gain: DataFrame, coefficients: DataFrame, channel_histor
     hist = with_keys(channel_history, by).select(*k, "channel", F.col("spend").alias("hist_spend"))
     w = Window.partitionBy(*k)
     mix = hist.withColumn("_total", F.sum("hist_spend").over(w)).withColumn(
-        "share", F.col("hist_spend") / F.col("_total")
+        "share", F.try_divide("hist_spend", "_total")
     )
     coefs = with_keys(coefficients, by).select(*k, "channel", "coefficient")
     mix = join_on(mix, coefs, [*k, "channel"], null_safe=k)
@@ -321,7 +322,7 @@ def historical_mix_gain(gain: DataFrame, coefficients: DataFrame, channel_histor
             scenario,
             "optimal_revenue",
             mix_revenue.alias("mix_revenue"),
-            (F.col("optimal_revenue") - mix_revenue).alias("gain_vs_mix"),
+            F.when(ok, F.greatest(F.col("optimal_revenue") - F.col("_mix"), F.lit(0.0))).alias("gain_vs_mix"),
         )
     )
 

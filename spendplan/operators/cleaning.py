@@ -137,20 +137,23 @@ def _keep_usable(validated: DataFrame, strict: bool) -> DataFrame:
     )
 
 
+#: Columns that clean records carry along, with their types where an export lacks them.
+OPTIONAL_COLUMNS = {"Record_ID": "long", "Campaign_ID": "long", "Brand": "string"}
+
+
 def clean_records(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed usable rows: one per raw row that survives, repeats kept.
 
     Columns: record_id, campaign_id, brand, period, channel, cost, roi,
     revenue, plus any raw columns named in ``keep`` (e.g. Region, Loaded_At).
+    Only the four planning columns must be there; absent ids and brands are null.
     With ``strict=True`` an unreadable cost or ROI fails the job instead of
     dropping its row.
     """
     validated = _keep_usable(validate_records(raw), strict)
     extra = [F.col(c) for c in keep]
     return validated.select(
-        F.col("Record_ID").alias("record_id"),
-        F.col("Campaign_ID").alias("campaign_id"),
-        F.col("Brand").alias("brand"),
+        *[(F.col(c) if c in raw.columns else F.lit(None).cast(kind)).alias(c.lower()) for c, kind in OPTIONAL_COLUMNS.items()],
         F.col("_period").alias("period"),
         F.col("Channel_Used").alias("channel"),
         F.col("_cost").alias("cost"),

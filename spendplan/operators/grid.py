@@ -104,16 +104,38 @@ def log_features(grid: DataFrame, by: Sequence[str] = ("brand",)) -> DataFrame:
     )
 
 
+def channel_columns(names: Sequence[str], taken: Sequence[str] = ()) -> dict[str, str]:
+    """A column name per exact channel text.
+
+    Tables can't hold names that differ only in case. Of such texts the first
+    by code point keeps its name and the others get the suffix `` (2)``,
+    `` (3)``, ...; so does a channel named like a column in ``taken``.
+    """
+    used = {c.lower() for c in taken}
+    columns = {}
+    for name in sorted(names):
+        column, n = name, 1
+        while column.lower() in used:
+            n += 1
+            column = f"{name} ({n})"
+        used.add(column.lower())
+        columns[name] = column
+    return columns
+
+
 def spend_pivot(grid: DataFrame, by: Sequence[str] = ("brand",)) -> DataFrame:
-    """Wide spend matrix: one row per (segment, period), one column per channel.
+    """Wide spend matrix: one row per (segment, period), one column per channel, 0 where nothing was spent.
 
-    The column list is the distinct channel texts (a small list read to the
-    driver). A segment's own channels are zero-filled; a channel the segment
-    never used is null in its rows.
+    The column list is the distinct channel texts, read to the driver. A
+    column's metadata holds its exact text under ``channel``.
     """
-    names = sorted(r[0] for r in grid.select("channel").distinct().collect())
-    k = list(by)
-    return grid.groupBy(*k, "period").pivot("channel", names).agg(F.first("spend"))
+    names = [r[0] for r in grid.select("channel").distinct().collect()]
+    k = [*by, "period"]
+    columns = channel_columns(names, k)
+    wide = grid.withColumn("channel", F.element_at(F.create_map(*[F.lit(x) for pair in columns.items() for x in pair]), F.col("channel"))) if columns else grid
+    wide = wide.groupBy(*k).pivot("channel", list(columns.values())).agg(F.first("spend"))
+    return wide.select(*k, *[
+        F.coalesce(wide[f"`{column}`"], F.lit(0.0)).alias(column, metadata={"channel": name}) for name, column in columns.items()])
 
 
 # --- reference SQL (DuckDB) over the view campaign_records ------------------------

@@ -86,7 +86,7 @@ def design_rows(periods: DataFrame, segments: DataFrame, by: Sequence[str]) -> D
     )
 
 
-_CDF_TERMS = 16  # Poisson(1) probabilities kept for bootstrap weights
+_CDF_TERMS = 24  # Poisson(1) probabilities up to where their sum is 1 in double precision
 _POISSON_CDF = np.cumsum([math.exp(-1.0) / math.factorial(n) for n in range(_CDF_TERMS)])
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -205,7 +205,7 @@ def _solve_one(m: np.ndarray, K: int, shift: float, constant: bool, alpha: float
     S = (S + S.T) / 2.0
     c = sxy - n * xbar * my
     sst = 0.0 if constant else max(syy - n * my * my, 0.0)
-    beta, converged = nonnegative_quadratic_solve(S + alpha * np.eye(K), c)
+    beta = nonnegative_quadratic_solve(S + alpha * np.eye(K), c)
     intercept = shift + my - float(xbar @ beta)
     sse = max(sst - 2.0 * float(beta @ c) + float(beta @ S @ beta), 0.0)
     if n < 2:
@@ -214,14 +214,14 @@ def _solve_one(m: np.ndarray, K: int, shift: float, constant: bool, alpha: float
         r2 = 1.0
     else:
         r2 = 1.0 - sse / sst
-    return beta, intercept, r2, sst, sse, n, converged
+    return beta, intercept, r2, sst, sse, n
 
 
 def solve_units(stats: DataFrame, unit: Sequence[str], alphas: Sequence[float]) -> DataFrame:
     """Solve every unit's non-negative ridge problem for each penalty in ``alphas``.
 
     Output: unit..., alpha, channels, beta (aligned with channels), intercept,
-    r2, sst, sse, weight (number of periods, or summed weights), converged.
+    r2, sst, sse, weight (number of periods, or summed weights).
     """
     alphas = [float(a) for a in alphas]
     unit = list(unit)
@@ -237,7 +237,6 @@ def solve_units(stats: DataFrame, unit: Sequence[str], alphas: Sequence[float])
             T.StructField("sst", T.DoubleType()),
             T.StructField("sse", T.DoubleType()),
             T.StructField("weight", T.DoubleType()),
-            T.StructField("converged", T.BooleanType()),
         ]
     )
 
@@ -248,13 +247,13 @@ def solve_units(stats: DataFrame, unit: Sequence[str], alphas: Sequence[float])
                 channels = list(rec["channels"])
                 m = np.asarray(rec["m"], dtype=float)
                 for a in alphas:
-                    beta, b0, r2, sst, sse, n, ok = _solve_one(
+                    beta, b0, r2, sst, sse, n = _solve_one(
                         m, len(channels), float(rec["y_shift"]), bool(rec["y_constant"]), a
                     )
                     out.append(
                         {**{c: rec[c] for c in unit}, "alpha": a, "channels": channels,
                          "beta": beta.tolist(), "intercept": b0, "r2": r2, "sst": sst,
-                         "sse": sse, "weight": float(n), "converged": ok}
+                         "sse": sse, "weight": float(n)}
                     )
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
@@ -302,7 +301,7 @@ class ResponseFit:
     def status(self) -> DataFrame:
         """One row per segment with clean rows, failed ones included."""
         k = keys(self.by)
-        sol = self.solutions.select(*k, "intercept", "r2", "converged")
+        sol = self.solutions.select(*k, "intercept", "r2")
         joined = join_on(self.segments, sol, k, how="left")
         return drop_stand_in(
             joined.select(
@@ -317,7 +316,6 @@ class ResponseFit:
                 .when(F.col("n_periods") < 2, F.lit("single_period"))
                 .otherwise(F.lit("ok"))
                 .alias("status"),
-                "converged",
             )
         )
 

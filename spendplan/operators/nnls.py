@@ -13,26 +13,27 @@ from __future__ import annotations
 import numpy as np
 
 
-def nonnegative_quadratic_solve(G: np.ndarray, c: np.ndarray, max_iter: int | None = None) -> tuple[np.ndarray, bool]:
-    """Return (b, converged) minimising b'Gb - 2c'b over b >= 0."""
+def nonnegative_quadratic_solve(G: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Return b minimising b'Gb - 2c'b over b >= 0.
+
+    Every round ends at the minimum over its set of positive coordinates, and
+    each lowers the objective, so no set comes back and the search ends.
+    Rounding can let a coordinate enter that lowers nothing; a round without
+    progress therefore ends the search if the optimality conditions hold up to
+    rounding, and raises ArithmeticError if they don't.
+    """
     K = c.shape[0]
     b = np.zeros(K)
     if K == 0:
-        return b, True
+        return b
     scale = max(float(np.max(np.abs(c))), float(np.max(np.abs(np.diag(G)))), 1e-300)
     tol = 1e-12 * scale
     passive = np.zeros(K, dtype=bool)
-    w = c - G @ b
-    max_iter = max_iter or 30 * K + 30
-    it = 0
-    while it < max_iter:
-        candidates = (~passive) & (w > tol)
-        if not candidates.any():
-            break
-        j = int(np.argmax(np.where(candidates, w, -np.inf)))
-        passive[j] = True
-        while True:
-            it += 1
+    w, value = c.copy(), 0.0
+    while (candidates := (~passive) & (w > tol)).any():
+        previous = b, value
+        passive[int(np.argmax(np.where(candidates, w, -np.inf)))] = True
+        while True:  # each pass removes at least one coordinate
             s = np.zeros(K)
             idx = np.flatnonzero(passive)
             s[idx] = np.linalg.solve(G[np.ix_(idx, idx)], c[idx])
@@ -46,8 +47,11 @@ def nonnegative_quadratic_solve(G: np.ndarray, c: np.ndarray, max_iter: int | No
             passive &= b > 0  # drop coordinates that reached zero
             passive[bad[ratios <= step]] = False
             b[~passive] = 0.0
-            if it >= max_iter:
-                break
         w = c - G @ b
-    converged = not ((~passive) & (w > tol)).any()
-    return b, converged
+        value = float(b @ G @ b - 2 * c @ b)
+        if value >= previous[1]:
+            b = previous[0]
+            if np.max(c - G @ b) > 1e-6 * scale:
+                raise ArithmeticError("the non-negative fit makes no progress; its moments are too ill-conditioned")
+            break
+    return b

@@ -11,8 +11,10 @@ order or batch split.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendplan.operators.cleaning import clean_records, with_clean
@@ -63,47 +65,41 @@ def curated_view(current: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark, curated_dir: str) -> tuple[DataFrame | None, int | None]:
+def _published(spark: SparkSession, curated_dir: str) -> tuple[int, str] | None:
+    """Number and folder of the newest version that was written completely."""
     try:
-        table = spark.read.parquet(curated_dir)
+        newest = spark.read.parquet(f"{curated_dir}/published").agg(F.max(F.struct("version", "folder"))).first()[0]
     except AnalysisException:
-        return None, None
-    latest = table.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None, None
-    return table.filter(F.col("version") == latest).drop("version"), int(latest)
+        return None
+    return (newest.version, newest.folder) if newest else None
 
 
 def upsert_current_records(batch: DataFrame, curated_dir: str) -> int:
     """Merge a batch of raw lines into the curated table of current versions.
 
-    The curated table is a Parquet dataset partitioned by ``version``; each
-    merge appends one complete new version, in which a row is replaced only
-    by a later version of its Record_ID. Merging the same input again gives
-    the same content. Readers take the newest version. Returns its number.
+    Each merge writes one complete new version, in which a row is replaced
+    only by a later version of its Record_ID, and then publishes it. Readers
+    see published versions only, so a merge that stops half-way changes
+    nothing. Merging the same input again gives the same content. Returns the
+    version's number. One merge runs at a time.
     """
     spark = batch.sparkSession
-    previous, number = _latest_version(spark, curated_dir)
+    previous = _published(spark, curated_dir)
     rows = batch.select(*RAW_COLUMNS)
-    if previous is not None:
-        rows = previous.select(*RAW_COLUMNS).unionByName(rows)
-    number = 0 if number is None else number + 1
-    (
-        current_records(rows)
-        .withColumn("version", F.lit(number))
-        .write.mode("append")
-        .partitionBy("version")
-        .parquet(curated_dir)
-    )
+    if previous:
+        rows = read_curated(spark, curated_dir).unionByName(rows)
+    number, folder = previous[0] + 1 if previous else 0, f"rows-{uuid.uuid4().hex}"
+    current_records(rows).write.parquet(f"{curated_dir}/{folder}")
+    spark.range(1).select(F.lit(number).alias("version"), F.lit(folder).alias("folder")).write.mode("append").parquet(f"{curated_dir}/published")
     return number
 
 
-def read_curated(spark, curated_dir: str) -> DataFrame:
-    """The newest version of the curated table."""
-    latest, _ = _latest_version(spark, curated_dir)
-    if latest is None:
+def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
+    """The newest published version of the curated table."""
+    newest = _published(spark, curated_dir)
+    if newest is None:
         raise FileNotFoundError(f"no curated table under {curated_dir}")
-    return latest
+    return spark.read.parquet(f"{curated_dir}/{newest[1]}").select(*RAW_COLUMNS)
 
 
 def duplicate_records(raw: DataFrame) -> DataFrame:
@@ -139,22 +135,22 @@ def late_arrivals(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Dat
 def restatement_impact(raw: DataFrame) -> DataFrame:
     """Per brand: clean spend and revenue over all lines against current versions only.
 
-    Both inputs go through one union and one aggregation (no join).
+    The raw table is scanned once: every line is marked as current or not
+    before cleaning, and one aggregation sums both.
     """
-    everything = clean_records(raw).withColumn("_all", F.lit(True))
-    current = clean_records(current_records(raw)).withColumn("_all", F.lit(False))
-    both = everything.unionByName(current)
-    is_all = F.col("_all")
-
-    def total(c, pick):
-        return F.coalesce(F.sum(F.when(pick, F.col(c))), F.lit(0.0))
-
-    return both.groupBy("brand").agg(
-        total("cost", is_all).alias("all_spend"),
-        total("revenue", is_all).alias("all_revenue"),
-        total("cost", ~is_all).alias("current_spend"),
-        total("revenue", ~is_all).alias("current_revenue"),
-        (F.count(F.when(is_all, F.lit(1))) - F.count(F.when(~is_all, F.lit(1)))).alias("extra_rows"),
+    newest_first = Window.partitionBy("Record_ID").orderBy(*[F.desc(c) for c in (*VERSION_ORDER, "Campaign_ID", "Brand")])
+    marked = raw.select("Record_ID", "Campaign_ID", "Brand", *VERSION_ORDER).withColumn("_current", F.row_number().over(newest_first) == 1)
+    is_current = F.col("_current")
+
+    def current(c: str) -> Column:
+        return F.coalesce(F.sum(F.when(is_current, F.col(c))), F.lit(0.0))
+
+    return clean_records(marked, keep=("_current",)).groupBy("brand").agg(
+        F.sum("cost").alias("all_spend"),
+        F.sum("revenue").alias("all_revenue"),
+        current("cost").alias("current_spend"),
+        current("revenue").alias("current_revenue"),
+        F.count(F.when(~is_current, F.lit(1))).alias("extra_rows"),
     )
 
 

@@ -241,7 +241,7 @@ def weekly_plan(records: DataFrame, budgets: DataFrame, **kw) -> BudgetPlan:
 
 def current_records_plan(records: DataFrame, budgets: DataFrame, **kw) -> BudgetPlan:
     """The planning job on the current version of every source line."""
-    from spendplan.operators.records import current_records
+    from spendplan.operators.records import VERSION_ORDER, current_records
 
     require_columns(records)
-    return BudgetPlan(current_records(records), budgets, **kw)
+    return BudgetPlan(current_records(records.select("Record_ID", "Campaign_ID", "Brand", *VERSION_ORDER)), budgets, **kw)

@@ -13,9 +13,9 @@ from spendplan.config import REQUIRED_COLUMNS
 class MissingColumnsError(ValueError):
     """The raw table lacks columns that planning needs."""
 
-    def __init__(self, missing: Sequence[str]):
+    def __init__(self, missing: Sequence[str], source: str = ""):
         self.missing = list(missing)
-        super().__init__("missing required columns: " + ", ".join(self.missing))
+        super().__init__(f"{source}: " * bool(source) + "missing required columns: " + ", ".join(self.missing))
 
 
 def missing_columns(columns: Sequence[str], required: Sequence[str] = REQUIRED_COLUMNS) -> list[str]:
@@ -23,11 +23,11 @@ def missing_columns(columns: Sequence[str], required: Sequence[str] = REQUIRED_C
     return [c for c in required if c not in present]
 
 
-def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Return ``df`` unchanged, or raise naming every absent required column."""
+def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, source: str = "") -> DataFrame:
+    """Return ``df`` unchanged, or raise naming ``source`` and every absent required column."""
     missing = missing_columns(df.columns, required)
     if missing:
-        raise MissingColumnsError(missing)
+        raise MissingColumnsError(missing, source)
     return df
 
 

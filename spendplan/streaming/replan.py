@@ -6,8 +6,8 @@ update mode emits exactly the changed cells), then:
 1. upserts the changed cells into ``<out>/cells``;
 2. takes the brands those cells belong to, rebuilds their full current
    cells, and runs the planning job for them alone;
-3. records the changed brands in ``<out>/changed_brands`` and their new
-   recommendation rows in ``<out>/recommendations``, under the batch id.
+3. writes their new recommendation rows to ``<out>/recommendations`` and then
+   the changed brands to ``<out>/changed_brands``, under the batch id.
 
 The published table takes, per brand, the rows of the latest batch that
 changed it, so a brand's rows are replaced all at once, a brand whose fit
@@ -62,8 +62,9 @@ def start_replanning(
             current = latest_rows(log, CELL_KEYS).select(*CELL_KEYS, "total_spend", "total_revenue", "n_rows")
             affected = join_on(current, changed, list(by), how="left_semi")
             plan = BudgetPlan(None, budgets, by=tuple(by), alpha=alpha, base_spend=base_spend, cells_rows=affected)
-            write_batch(changed, f"{out}/changed_brands", batch_id)
             write_batch(plan.recommendation_table(), f"{out}/recommendations", batch_id)
+            # readers turn to the new rows only now, when all of them are there
+            write_batch(changed, f"{out}/changed_brands", batch_id)
         finally:
             changed_cells.unpersist()
 

@@ -70,6 +70,31 @@ def test_export_columns_are_read_by_header_name(spark, scratch):
         read_export_files(spark, [bad])
 
 
+def test_each_file_is_read_by_its_own_header(spark, scratch):
+    work = _folder(scratch, "mixed")
+    texts = {"a.csv": "Date,Channel_Used,Acquisition_Cost,ROI\n2024-01-01,Email,5,2.0\n",
+             "b.csv": "ROI,Brand,Acquisition_Cost,Date,Channel_Used\n3.0,Acme,7,2024-01-02,Video\n"}
+    for name, text in texts.items():
+        with open(os.path.join(work, name), "w") as f:
+            f.write(text)
+    rows = sorted(read_export_files(spark, [os.path.join(work, n) for n in texts]).collect(), key=lambda r: r.Date)
+    assert [(r.Date, r.Channel_Used, r.Acquisition_Cost, r.ROI, r.Brand) for r in rows] == [
+        ("2024-01-01", "Email", "5", "2.0", None), ("2024-01-02", "Video", "7", "3.0", "Acme")]
+    with open(os.path.join(work, "c.csv"), "w") as f:
+        f.write("Date,Channel_Used,Acquisition_Cost\n2024-01-01,Email,5\n")
+    with pytest.raises(MissingColumnsError, match="c.csv.*ROI"):
+        read_export_files(spark, [os.path.join(work, n) for n in (*texts, "c.csv")])
+
+
+def test_a_cut_line_fails_the_load(spark, scratch):
+    path = os.path.join(_folder(scratch, "cut"), "a.csv")
+    with open(path, "w") as f:  # deliberately broken: the quoted field holds a line break
+        f.write('Date,Channel_Used,Acquisition_Cost,ROI,Notes\n2024-01-01,Email,5,2.0,"one\ntwo"\n')
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_export_files(spark, path).collect()
+    assert read_export_files(spark, path, multi_line=True).first().Notes == "one\ntwo"
+
+
 def _arrive_in_two_parts(spark, scratch, name):
     work = _folder(scratch, name)
     records = made_up_records(spark)

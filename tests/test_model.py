@@ -111,9 +111,9 @@ def test_solver_meets_kkt_conditions():
         A = rng.normal(size=(K + 3, K))
         G = A.T @ A + 0.1 * np.eye(K)
         c = rng.normal(size=K) * 10
-        b, ok = nonnegative_quadratic_solve(G, c)
+        b = nonnegative_quadratic_solve(G, c)
         grad = c - G @ b
-        assert ok and (b >= 0).all()
+        assert (b >= 0).all()
         assert np.all(np.abs(grad[b > 0]) < 1e-8 * max(1, np.abs(c).max()))
         assert np.all(grad[b == 0] < 1e-8 * max(1, np.abs(c).max()))
 

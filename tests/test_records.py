@@ -43,6 +43,16 @@ def test_merge_is_order_and_batch_independent(spark, scratch):
     assert sorted(R.read_curated(spark, folder).select(*raw.columns).collect()) == once
 
 
+def test_an_unfinished_merge_changes_nothing(spark, scratch):
+    folder = os.path.join(scratch, "curated-stopped")
+    raw = spark.createDataFrame([line(i, f"${i}", T0) for i in range(10)], RAW_SCHEMA)
+    R.upsert_current_records(raw, folder)
+    raw.limit(1).write.parquet(os.path.join(folder, "rows-unfinished"))  # written, but never published
+    assert R.read_curated(spark, folder).count() == 10
+    R.upsert_current_records(spark.createDataFrame([line(3, "$9", T1)], RAW_SCHEMA), folder)
+    assert {r.Record_ID: r.Acquisition_Cost for r in R.read_curated(spark, folder).collect()} == {i: f"${9 if i == 3 else i}" for i in range(10)}
+
+
 def test_duplicates_are_whole_line_copies_only(spark):
     rows = [line(1, "$1", T0), line(1, "$1", T0), line(1, "$1", T0), line(2, "$2", T0),
             line(2, "$3", T1), line(3, "$1", T0, source="g.csv"), line(3, "$1", T0, source="g.csv")]
