@@ -6,6 +6,9 @@ inside whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -102,6 +105,26 @@ def parse_period(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def standard_date_text(c: Column | str, layouts: Sequence[str]) -> Column:
+    """Date text rewritten to the layouts that :func:`parse_period` reads; null if it fits none of ``layouts``.
+
+    A layout is made of yyyy, MM, dd, HH, mm and ss, each letter one digit,
+    and of other characters as they are, e.g. ``dd/MM/yyyy``. The first that
+    fits the whole text counts.
+    """
+    c = _col(c)
+    text = F.when(F.lit(False), F.lit(""))
+    for layout in layouts:
+        parts = re.findall("yyyy|MM|dd|HH|mm|ss", layout)
+        pattern = re.sub("yyyy|MM|dd|HH|mm|ss", lambda m: f"([0-9]{{{len(m[0])}}})", re.escape(layout))
+        place = {part: f"${number}" for number, part in enumerate(parts, 1)}
+        standard = f"{place['yyyy']}-{place['MM']}-{place['dd']}"
+        if "HH" in place:
+            standard += f" {place['HH']}:{place.get('mm', '00')}:{place.get('ss', '00')}"
+        text = text.when(c.rlike(f"\\A{pattern}\\z"), F.regexp_replace(c, pattern, standard))
+    return text
+
+
 def _num(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendplan.config import DEFAULT_BUDGET
+from spendplan.config import DEFAULT_BUDGET, REQUIRED_COLUMNS
 from spendplan.operators import allocation as A
 from spendplan.operators import history as H
 from spendplan.operators.cleaning import (
@@ -305,6 +305,41 @@ def plan_budget_global(spark: SparkSession, folder: str, budget: float = DEFAULT
     return plan.recommendations.select("channel", "marginal_roi", "recommended_budget", "even_split_budget")
 
 
+def plan_budget_four_columns(spark: SparkSession, folder: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
+    """The global plan from a bare export: the four planning columns only, dates in several layouts."""
+    records = tables.campaign_records(spark, folder).select(*REQUIRED_COLUMNS)
+    budgets = spark.createDataFrame([("global", float(budget))], "scenario string, budget double")
+    plan = BudgetPlan(records, budgets, by=(), date_layouts=("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyyMMdd"))
+    return plan.recommendations.select("channel", "marginal_roi", "recommended_budget", "even_split_budget")
+
+
+def plan_budget_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The planning job per brand and region, for scenario budgets that are split by region."""
+    scenarios = tables.budget_scenarios(spark, folder).select("scenario_id", "brand", "scenario")
+    split = tables.region_budgets(spark, folder).join(scenarios, "scenario_id")
+    # every regional budget is planned as a scenario of its own
+    budgets = split.select("brand", "region", F.col("region_budget_id").cast("string").alias("scenario"), "budget")
+    plan = BudgetPlan(tables.campaign_records(spark, folder), budgets, by=("brand", "region")).recommendation_table()
+    named = split.select("region_budget_id", F.col("scenario").alias("name"))
+    return plan.withColumn("region_budget_id", F.col("scenario").cast("long")).join(named, "region_budget_id").select(
+        "region_budget_id", "brand", "region", F.col("name").alias("scenario"), "channel", "marginal_roi", "recommended_budget", "even_split_budget")
+
+
+def campaign_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's spend by channel against its primary channel."""
+    from spendplan.operators.campaigns import campaign_channel_mix as mix
+
+    return mix(clean_records(tables.campaign_records(spark, folder)), tables.campaigns(spark, folder))
+
+
+def brand_channel_saturation(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels whose average daily spend is past the point where another dollar pays."""
+    from spendplan.operators.campaigns import brand_channel_saturation as saturation
+
+    plan = _plan(spark, folder)
+    return saturation(plan.clean, A.break_even_spend(plan.coefficients))
+
+
 def plan_budget_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The planning job on ISO-week periods."""
     from spendplan.plans.budget import weekly_plan

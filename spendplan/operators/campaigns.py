@@ -46,6 +46,41 @@ def campaign_performance(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def campaign_channel_mix(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per (campaign, channel): its share of the campaign's spend, against the planned primary channel.
+
+    ``drifted`` is true when another channel took more spend than the primary
+    one. Shares are null where a campaign's spend is not positive.
+    """
+    cells = clean.groupBy("campaign_id", "channel").agg(F.sum("cost").alias("spend"))
+    rows = cells.join(campaigns.select("campaign_id", "primary_channel"), "campaign_id")
+    campaign = Window.partitionBy("campaign_id")
+    total = F.sum("spend").over(campaign)
+    is_primary = F.coalesce(F.col("channel") == F.col("primary_channel"), F.lit(False))
+    primary = F.coalesce(F.max(F.when(is_primary, F.col("spend"))).over(campaign), F.lit(0.0))
+    other = F.max(F.when(~is_primary, F.col("spend"))).over(campaign)
+    return rows.select(
+        "campaign_id", "channel", "spend", F.when(total > 0, F.col("spend") / total).alias("share"),
+        "primary_channel", F.when(total > 0, primary / total).alias("primary_share"),
+        F.coalesce(other > primary, F.lit(False)).alias("drifted"))
+
+
+def brand_channel_saturation(clean: DataFrame, break_even: DataFrame) -> DataFrame:
+    """Per (brand, channel) of ``break_even``: average daily spend, and whether it is past the break-even spend.
+
+    The average runs over the dates on which the brand was active on any channel.
+    """
+    days = clean.groupBy("brand", F.to_date("period").alias("day"), "channel").agg(F.sum("cost").alias("spend"))
+    active = days.groupBy("brand").agg(F.count_distinct("day").alias("days")).alias("a")
+    spend = days.groupBy("brand", "channel").agg(F.sum("spend").alias("spend")).alias("s")
+    b = break_even.alias("b")
+    average = F.col("spend") / F.col("days")
+    return (
+        b.join(spend, F.col("b.brand").eqNullSafe(F.col("s.brand")) & (F.col("b.channel") == F.col("s.channel")))
+        .join(active, F.col("b.brand").eqNullSafe(F.col("a.brand")))
+        .select("b.brand", "b.channel", average.alias("avg_daily_spend"), "break_even_spend", (average > F.col("break_even_spend")).alias("saturated")))
+
+
 def top_k_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                  rank: str = "rank", spread: int = 64, spread_key: str | None = None) -> DataFrame:
     """The first ``k`` rows of each group under ``order`` (a total order), ranked 1..k.

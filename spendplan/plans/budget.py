@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendplan.config import DEFAULT_ALPHA, DEFAULT_BASE_SPEND
+from spendplan.functions.parsing import standard_date_text
 from spendplan.operators import allocation as A
 from spendplan.operators import history as H
 from spendplan.operators.cleaning import clean_records, rejected_records
@@ -37,6 +38,7 @@ class BudgetPlan:
     by        segment key columns of the clean rows (brand, region, ...)
     clean_rows optionally, already-cleaned rows to plan from instead of records
     cells_rows optionally, ready (by..., period, channel) cells to plan from
+    date_layouts layouts of the Date text, e.g. ("dd/MM/yyyy",), where it isn't yyyy-MM-dd with or without a time
     """
 
     records: DataFrame | None
@@ -48,10 +50,13 @@ class BudgetPlan:
     clean_rows: DataFrame | None = None
     extra_keep: tuple[str, ...] = field(default_factory=tuple)
     cells_rows: DataFrame | None = None
+    date_layouts: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.records is not None:
             require_columns(self.records)
+            if self.date_layouts:
+                self.records = self.records.withColumn("Date", standard_date_text("Date", self.date_layouts))
 
     @cached_property
     def clean(self) -> DataFrame:

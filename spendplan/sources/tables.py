@@ -30,3 +30,7 @@ def campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_plans(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "spend_plans")
+
+
+def region_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "region_budgets")
