@@ -16,11 +16,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from spendplan.config import PlanConfig
-
 # Executors need not have this package installed: the Python steps (the
 # per-segment solve, the channel-name normaliser) travel with their tasks,
 # pickled by value together with the package code they call.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-__all__ = ["PlanConfig"]

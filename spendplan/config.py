@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # The four raw columns that planning needs, matched exactly including case.
 REQUIRED_COLUMNS = ("Acquisition_Cost", "ROI", "Channel_Used", "Date")
 
@@ -35,20 +33,3 @@ MISSING_TOKENS = (
 DEFAULT_ALPHA = 0.1  # ridge penalty on the channel coefficients
 DEFAULT_BASE_SPEND = 100.0  # spend at which marginal ROI is benchmarked
 DEFAULT_BUDGET = 1_000_000.0  # budget of the unsegmented plan, USD
-
-
-@dataclass(frozen=True)
-class PlanConfig:
-    """Parameters of a planning run.
-
-    by          segment key columns of the clean records (() = one segment)
-    alpha       ridge penalty; features are not rescaled, the intercept is free
-    base_spend  spend at which marginal ROI is quoted
-    strict      raise on unreadable cost or ROI text instead of dropping the row
-    """
-
-    by: tuple[str, ...] = ("brand",)
-    alpha: float = DEFAULT_ALPHA
-    base_spend: float = DEFAULT_BASE_SPEND
-    strict: bool = False
-    extra: dict = field(default_factory=dict)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spendplan.config import DEFAULT_BUDGET, REQUIRED_COLUMNS
 from spendplan.operators import allocation as A
 from spendplan.operators import history as H
+from spendplan.operators import versions as V
 from spendplan.operators.cleaning import (
     clean_records,
     parse_acquisition_cost as parse_cost_column,
@@ -24,7 +25,7 @@ from spendplan.operators.cleaning import (
 from spendplan.operators.grid import log_features as log_features_of
 from spendplan.operators.grid import model_grid, spend_pivot as spend_pivot_of
 from spendplan.operators.lineage import materialize
-from spendplan.plans.budget import BudgetPlan
+from spendplan.plans.budget import BudgetPlan, equal_budgets, history_from, weekly_periods
 from spendplan.sources import tables
 from spendplan.sources.columns import required_column_report
 
@@ -175,6 +176,20 @@ def fit_residuals(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).fit.residuals()
 
 
+def revenue_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's monthly revenue as baseline, channel contributions and an unexplained rest."""
+    from spendplan.operators.decomposition import revenue_decomposition as decomposition
+
+    return decomposition(_plan(spark, folder).fit)
+
+
+def fit_carryover_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Response model per brand in which spend keeps working on later days, with the best carry-over rate."""
+    from spendplan.operators.carryover import fit_carryover_model as fit
+
+    return fit(clean_records(tables.campaign_records(spark, folder)))
+
+
 def fit_response_model_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients per (brand, region) segment."""
     return _plan(spark, folder, by=("brand", "region")).coefficients
@@ -356,6 +371,20 @@ def plan_budget_current_records(spark: SparkSession, folder: str) -> DataFrame:
     return plan.recommendation_table()
 
 
+def curate_campaign_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines, typed, with brand and region filled from their campaign and standard channel names."""
+    return history_from(tables.campaign_records(spark, folder), tables.campaigns(spark, folder))
+
+
+def plan_budget_by_objective(spark: SparkSession, folder: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
+    """The planning job on curated weekly history, with one budget per campaign objective."""
+    by = ("objective",)
+    history = history_from(tables.campaign_records(spark, folder), tables.campaigns(spark, folder), keep=by)
+    cells = materialize(H.channel_period_totals(weekly_periods(history), by))
+    plan = BudgetPlan(None, equal_budgets(cells, by, budget), by=by, cells_rows=cells)
+    return plan.recommendation_table().drop("scenario")
+
+
 def portfolio_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """One company-wide budget split across every brand and channel."""
     p = _plan(spark, folder)
@@ -367,6 +396,16 @@ def portfolio_allocation(spark: SparkSession, folder: str) -> DataFrame:
 # --- record versions and quality --------------------------------------------------
 
 
+def record_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every source line with the time in which it was valid."""
+    return V.record_versions(V.distinct_loads(tables.campaign_records(spark, folder)))
+
+
+def spend_development(spark: SparkSession, folder: str) -> DataFrame:
+    """How each activity month's spend and revenue changed as records landed."""
+    return V.spend_development(tables.campaign_records(spark, folder))
+
+
 def merge_campaign_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every source line."""
     from spendplan.operators.records import VERSION_ORDER, current_records, curated_view

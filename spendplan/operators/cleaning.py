@@ -163,13 +163,9 @@ def clean_records(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] =
     )
 
 
-def rejected_records(raw: DataFrame) -> DataFrame:
-    """Raw rows whose cost or ROI text is present but unreadable, with the reason."""
-    return (
-        validate_records(raw)
-        .filter(F.col("status").startswith("malformed"))
-        .drop("_cost", "_roi", "_period")
-    )
+def unusable_records(raw: DataFrame) -> DataFrame:
+    """Raw rows that can't be planned from, unchanged, with the defect as ``status``."""
+    return validate_records(raw).filter(F.col("status") != "ok").drop("_cost", "_roi", "_period")
 
 
 def parse_acquisition_cost(raw: DataFrame) -> DataFrame:

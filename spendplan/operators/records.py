@@ -65,41 +65,54 @@ def curated_view(current: DataFrame) -> DataFrame:
     )
 
 
-def _published(spark: SparkSession, curated_dir: str) -> tuple[int, str] | None:
-    """Number and folder of the newest version that was written completely."""
+def append_rows(rows: DataFrame, folder: str, replaces: bool = False) -> None:
+    """Append ``rows`` to the table in ``folder``, or let them replace all that it holds.
+
+    The rows are written first and published afterwards, so a write that stops
+    half-way changes nothing for readers. One writer at a time.
+    """
+    spark, name = rows.sparkSession, f"rows-{uuid.uuid4().hex}"
+    log = _published(spark, folder)
+    number = 0 if log is None else log.agg(F.max("version")).first()[0] + 1
+    rows.write.parquet(f"{folder}/{name}")
+    spark.range(1).select(F.lit(number).alias("version"), F.lit(name).alias("rows"), F.lit(replaces).alias("replaces")).write.mode("append").parquet(
+        f"{folder}/published")
+
+
+def _published(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        newest = spark.read.parquet(f"{curated_dir}/published").agg(F.max(F.struct("version", "folder"))).first()[0]
+        return spark.read.parquet(f"{folder}/published")
     except AnalysisException:
         return None
-    return (newest.version, newest.folder) if newest else None
 
 
-def upsert_current_records(batch: DataFrame, curated_dir: str) -> int:
+def published_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows that :func:`append_rows` published since the table was last replaced."""
+    log = _published(spark, folder)
+    if log is None:
+        raise FileNotFoundError(f"no table under {folder}")
+    start = log.where("replaces").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    return spark.read.parquet(*[f"{folder}/{r.rows}" for r in log.where(F.col("version") >= start).collect()])
+
+
+def upsert_current_records(batch: DataFrame, curated_dir: str) -> None:
     """Merge a batch of raw lines into the curated table of current versions.
 
-    Each merge writes one complete new version, in which a row is replaced
-    only by a later version of its Record_ID, and then publishes it. Readers
-    see published versions only, so a merge that stops half-way changes
-    nothing. Merging the same input again gives the same content. Returns the
-    version's number. One merge runs at a time.
+    Only the batch's own current versions are written; readers choose between
+    them and the earlier ones. Merging the same input again, or in another
+    order, gives the same content. Call :func:`compact_current_records` now and then.
     """
-    spark = batch.sparkSession
-    previous = _published(spark, curated_dir)
-    rows = batch.select(*RAW_COLUMNS)
-    if previous:
-        rows = read_curated(spark, curated_dir).unionByName(rows)
-    number, folder = previous[0] + 1 if previous else 0, f"rows-{uuid.uuid4().hex}"
-    current_records(rows).write.parquet(f"{curated_dir}/{folder}")
-    spark.range(1).select(F.lit(number).alias("version"), F.lit(folder).alias("folder")).write.mode("append").parquet(f"{curated_dir}/published")
-    return number
+    append_rows(current_records(batch.select(*RAW_COLUMNS)), curated_dir)
+
+
+def compact_current_records(spark: SparkSession, curated_dir: str) -> None:
+    """Rewrite the curated table with one row per line, so that reading it needn't choose between many merges."""
+    append_rows(read_curated(spark, curated_dir), curated_dir, replaces=True)
 
 
 def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
-    """The newest published version of the curated table."""
-    newest = _published(spark, curated_dir)
-    if newest is None:
-        raise FileNotFoundError(f"no curated table under {curated_dir}")
-    return spark.read.parquet(f"{curated_dir}/{newest[1]}").select(*RAW_COLUMNS)
+    """The current version of every line merged into the curated table."""
+    return current_records(published_rows(spark, curated_dir).select(*RAW_COLUMNS))
 
 
 def duplicate_records(raw: DataFrame) -> DataFrame:

@@ -16,13 +16,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendplan.config import DEFAULT_ALPHA, DEFAULT_BASE_SPEND
+from spendplan.config import DEFAULT_ALPHA, DEFAULT_BASE_SPEND, DEFAULT_BUDGET
 from spendplan.functions.parsing import standard_date_text
 from spendplan.operators import allocation as A
 from spendplan.operators import history as H
-from spendplan.operators.cleaning import clean_records, rejected_records
+from spendplan.operators.cleaning import clean_records, unusable_records
+from spendplan.operators.curation import campaign_attributes, channel_names, curated_history
+from spendplan.operators.grid import model_grid
 from spendplan.operators.lineage import materialize
 from spendplan.operators.model import ResponseFit, fit_response_model
+from spendplan.operators.records import VERSION_ORDER, current_records, read_curated, upsert_current_records
 from spendplan.operators.segments import join_on, keys, with_keys, drop_stand_in
 from spendplan.sources.columns import require_columns
 
@@ -70,8 +73,8 @@ class BudgetPlan:
         return df
 
     @cached_property
-    def rejects(self) -> DataFrame:
-        return rejected_records(self.records)
+    def quarantine(self) -> DataFrame:
+        return unusable_records(self.records)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -189,36 +192,26 @@ def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def run_planning_job(
-    records: DataFrame,
+def write_plan(
+    cells: DataFrame,
     budgets: DataFrame,
     out_dir: str,
     by: Sequence[str] = ("brand",),
     alpha: float = DEFAULT_ALPHA,
     base_spend: float = DEFAULT_BASE_SPEND,
 ) -> dict[str, str]:
-    """Run the whole planning job and write its tables under ``out_dir``.
+    """Fit and plan from ``cells`` and write every table of the run; returns their paths.
 
-    Tables: rejects, cells, coefficients, fit_status, plan, allocation_status,
-    recommendations, financial_summary, financial_summary_display, trend,
-    channel_ranking, planning_report. Each is overwritten as a whole, so a
-    rerun after a stop leaves the same tables with no duplicates. The cells
-    table is written first and read back, which cuts the lineage to the raw
-    scan: every later table starts from the written cells.
+    The cells are written first and read back, which cuts the lineage to the
+    raw scan: every later table starts from the written cells.
     """
     by = tuple(by)
-    require_columns(records)
-    first = BudgetPlan(records, budgets, by=by, alpha=alpha, base_spend=base_spend)
-    _write(first.rejects, out_dir, "rejects")
-    cells = _write(first.cells, out_dir, "cells")
-    plan = BudgetPlan(None, budgets, by=by, alpha=alpha, base_spend=base_spend, clean_rows=first.clean)
-    plan.__dict__["cells"] = cells
-    coefficients = _write(plan.coefficients, out_dir, "coefficients")
-    plan.__dict__["coefficients"] = coefficients
-    plan.__dict__["fit_status"] = _write(plan.fit_status, out_dir, "fit_status")
-    planned = _write(plan.plan, out_dir, "plan")
-    plan.__dict__["plan"] = planned
+    cells = _write(cells, out_dir, "cells")
+    plan = BudgetPlan(None, budgets, by=by, alpha=alpha, base_spend=base_spend, cells_rows=cells)
+    for name in ("coefficients", "fit_status", "plan"):
+        plan.__dict__[name] = _write(getattr(plan, name), out_dir, name)
     outputs = {
+        "model_matrix": model_grid(cells, by),
         "allocation_status": plan.allocation_status,
         "recommendations": plan.recommendation_table(),
         "financial_summary": plan.financial_summary,
@@ -229,8 +222,44 @@ def run_planning_job(
     }
     for name, df in outputs.items():
         _write(df, out_dir, name)
-    names = ["rejects", "cells", "coefficients", "fit_status", "plan", *outputs]
-    return {n: os.path.join(out_dir, n) for n in names}
+    return {n: os.path.join(out_dir, n) for n in ("cells", "coefficients", "fit_status", "plan", *outputs)}
+
+
+def run_planning_job(
+    records: DataFrame,
+    budgets: DataFrame,
+    out_dir: str,
+    by: Sequence[str] = ("brand",),
+    alpha: float = DEFAULT_ALPHA,
+    base_spend: float = DEFAULT_BASE_SPEND,
+    date_layouts: tuple[str, ...] = (),
+    weekly: bool = False,
+    current_versions: bool = False,
+) -> dict[str, str]:
+    """Run the whole planning job and write its tables under ``out_dir``.
+
+    Tables: quarantine (unusable lines as they came, with their defect), cells,
+    coefficients, fit_status, plan, model_matrix, allocation_status,
+    recommendations, financial_summary, financial_summary_display, trend,
+    channel_ranking, planning_report. Each is overwritten as a whole, so a
+    rerun after a stop leaves the same tables with no duplicates.
+
+    ``weekly`` plans on ISO weeks in place of exact dates. With
+    ``current_versions`` the records are first merged into the table
+    current_records there, and the plan reads the current version of every
+    line merged so far; this needs all columns of an export.
+    """
+    by = tuple(by)
+    require_columns(records)
+    if current_versions:
+        merged = os.path.join(out_dir, "current_records")
+        upsert_current_records(records, merged)
+        records = read_curated(records.sparkSession, merged)
+    source = BudgetPlan(records, budgets, by=by, date_layouts=date_layouts)
+    _write(source.quarantine, out_dir, "quarantine")
+    clean = weekly_periods(source.clean) if weekly else source.clean
+    written = write_plan(H.channel_period_totals(clean, by), budgets, out_dir, by, alpha, base_spend)
+    return {"quarantine": os.path.join(out_dir, "quarantine"), **written}
 
 
 def weekly_periods(clean: DataFrame) -> DataFrame:
@@ -246,7 +275,43 @@ def weekly_plan(records: DataFrame, budgets: DataFrame, **kw) -> BudgetPlan:
 
 def current_records_plan(records: DataFrame, budgets: DataFrame, **kw) -> BudgetPlan:
     """The planning job on the current version of every source line."""
-    from spendplan.operators.records import VERSION_ORDER, current_records
-
     require_columns(records)
     return BudgetPlan(current_records(records.select("Record_ID", "Campaign_ID", "Brand", *VERSION_ORDER)), budgets, **kw)
+
+
+def history_from(records: DataFrame, campaigns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The curated history of raw ``records``; see :func:`spendplan.operators.curation.curated_history`."""
+    attributes = campaign_attributes(campaigns)
+    names = channel_names(records.select(F.col("Channel_Used").alias("channel")), attributes)
+    current = current_records(records.select("Record_ID", "Campaign_ID", "Brand", "Region", *VERSION_ORDER))
+    return curated_history(current, attributes, names, keep)
+
+
+def equal_budgets(cells: DataFrame, by: Sequence[str], budget: float) -> DataFrame:
+    """The same budget for every segment that has cells."""
+    return cells.select(*by, F.lit("equal").alias("scenario"), F.lit(float(budget)).alias("budget")).distinct()
+
+
+def run_curation_job(records: DataFrame, campaigns: DataFrame, out_dir: str) -> dict[str, str]:
+    """Merge raw ``records`` into the curated history under ``out_dir``.
+
+    Tables: current_records (merged), quarantine (current lines that can't be
+    used, with their defect), channel_names (every spelling and its standard
+    name, if any) and history, with each row's campaign objective.
+    """
+    merged = os.path.join(out_dir, "current_records")
+    upsert_current_records(records, merged)
+    current = read_curated(records.sparkSession, merged)
+    _write(unusable_records(current), out_dir, "quarantine")
+    attributes = _write(campaign_attributes(campaigns), out_dir, "campaign_attributes")
+    names = _write(channel_names(current.select(F.col("Channel_Used").alias("channel")), attributes), out_dir, "channel_names")
+    _write(curated_history(current, attributes, names, keep=("objective",)), out_dir, "history")
+    return {n: os.path.join(out_dir, n) for n in ("current_records", "quarantine", "campaign_attributes", "channel_names", "history")}
+
+
+def run_objective_job(records: DataFrame, campaigns: DataFrame, out_dir: str, budget: float = DEFAULT_BUDGET) -> dict[str, str]:
+    """Update the curated history, then plan weekly by campaign objective, each with the same budget."""
+    curated = run_curation_job(records, campaigns, os.path.join(out_dir, "curated"))
+    history = records.sparkSession.read.parquet(curated["history"])
+    cells = materialize(H.channel_period_totals(weekly_periods(history), ("objective",)))
+    return {**curated, **write_plan(cells, equal_budgets(cells, ("objective",), budget), out_dir, ("objective",))}

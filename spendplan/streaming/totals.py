@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendplan.operators.cleaning import clean_records, record_status, validate_records
+from spendplan.operators.cleaning import clean_records, unusable_records
 from spendplan.operators.history import channel_period_totals
 from spendplan.sources.landing import RAW_SCHEMA
 from spendplan.streaming.changelog import latest_rows, read_log, write_batch
@@ -47,9 +47,8 @@ def start_cell_totals(spark: SparkSession, records_folder: str, out: str, checkp
         available_now,
     ).start()
     rejects = (
-        validate_records(record_stream(spark, records_folder, files_per_batch))
+        unusable_records(record_stream(spark, records_folder, files_per_batch))
         .filter(F.col("status").startswith("malformed"))
-        .drop("_cost", "_roi", "_period")
     )
     rejects_query = _trigger(
         rejects.writeStream.format("parquet")
@@ -70,20 +69,20 @@ def current_cells(spark: SparkSession, out: str) -> DataFrame:
 
 def start_record_validation(spark: SparkSession, records_folder: str, out: str, checkpoint: str,
                             files_per_batch: int = 10, available_now: bool = True) -> list[StreamingQuery]:
-    """Quarantine every non-ok record in ``<out>/quarantine`` and count defects per file.
+    """Quarantine every unusable record, as it came, in ``<out>/quarantine`` and count defects per file.
 
     The quarantine is a file sink, which writes each row exactly once across
     restarts; the running counts per (source_file, status) are a stateful
     aggregation upserted into ``<out>/defect_counts``.
     """
-    status = record_status(record_stream(spark, records_folder, files_per_batch)).filter(F.col("status") != "ok")
+    unusable = unusable_records(record_stream(spark, records_folder, files_per_batch))
     quarantine_query = _trigger(
-        status.writeStream.format("parquet")
+        unusable.writeStream.format("parquet")
         .option("path", f"{out}/quarantine")
         .option("checkpointLocation", f"{checkpoint}/quarantine"),
         available_now,
     ).start()
-    counts = status.groupBy(*STATUS_KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = unusable.withColumnRenamed("Source_File", "source_file").groupBy(*STATUS_KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/defect_counts", batch_id)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from spendplan import jobs
-from spendplan.operators import campaigns, checks, cleaning, grid, history, records
+from spendplan.operators import campaigns, checks, cleaning, grid, history, records, versions
 from spendplan.sources import columns
 from tests.frames import assert_same_rows, duckdb_result
 
@@ -32,6 +32,8 @@ CASES = {
     "duplicate_records": (jobs.duplicate_records, records.DUPLICATE_RECORDS_SQL, ["source_file"]),
     "late_arrivals": (jobs.late_arrivals, records.LATE_ARRIVALS_SQL, ["brand", "load_month"]),
     "restatement_impact": (jobs.restatement_impact, records.RESTATEMENT_IMPACT_SQL, ["brand"]),
+    "record_version_history": (jobs.record_version_history, versions.RECORD_VERSION_HISTORY_SQL, ["record_id", "version"]),
+    "spend_development": (jobs.spend_development, versions.SPEND_DEVELOPMENT_SQL, ["brand", "activity_month", "known_month"]),
     "campaign_performance": (jobs.campaign_performance, campaigns.CAMPAIGN_PERFORMANCE_SQL, ["campaign_id"]),
     "top_campaigns_by_roi": (jobs.top_campaigns_by_roi, campaigns.TOP_CAMPAIGNS_BY_ROI_SQL, ["brand", "rank"]),
     "campaign_flight_compliance": (jobs.campaign_flight_compliance, campaigns.CAMPAIGN_FLIGHT_COMPLIANCE_SQL, ["campaign_id"]),
