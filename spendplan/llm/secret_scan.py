@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from spendplan.llm.shared import stored
 
-#: An assigned value counts from 6 characters on.
-ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: An assigned value counts from 6 characters on. The look at one letter first spares trying every name at every place.
+ASSIGN = r"""(?=[AaPpSsTt])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order in which spans that start together are listed.
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 #: Tokens that the models learn from, and the length from which they judge; characters run from "+" to "z".
@@ -39,19 +39,20 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 def located(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """All leftmost, non-overlapping matches as spans, by the lengths of matches and of the text between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
+    # An argument of a higher-order function is computed once; inside the function it would be once per element.
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
-    def add(so_far: Column, i: Column) -> Column:
-        start = so_far["at"] + F.length(F.get(between, i))
-        value = F.get(found, i)
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+    def add(so_far: Column, piece: Column) -> Column:
+        start = so_far["at"] + F.length(piece["between"])
+        end = start + F.length(piece["value"])
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
+        # the text behind the last match has no value
+        return F.when(piece["value"].isNull(), so_far).otherwise(
+            F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans")))
 
     none = F.array().cast(SPAN)
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(none)
+    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
+    return F.when(text.rlike(pattern), spans).otherwise(none)  # most texts have no match and are read once
 
 
 def pattern_spans(text: Column) -> Column:
@@ -82,13 +83,13 @@ def random_strings(spark: SparkSession, count: int = DRAWN) -> DataFrame:
     return spark.range(count).select(drawn.alias("token"), F.lit(True).alias("random"))
 
 
-def place(token: Column, at: Column) -> Column:
-    return F.ascii(F.substring(token, at, F.lit(1))) - FIRST
+def character_codes(token: Column) -> Column:
+    """The models' codes of a token's characters; outside 0 to WIDTH - 1 for characters that they don't know."""
+    return F.transform(F.split(token, ""), lambda c: F.ascii(c) - FIRST)
 
 
-def transition(token: Column, at: Column) -> Column:
-    """The code of the characters at ``at`` and ``at + 1``; outside 0 to WIDTH², or null, for characters the models don't know."""
-    a, b = place(token, at), place(token, at + 1)
+def transition(a: Column, b: Column) -> Column:
+    """The code of a step from character ``a`` to ``b``; null where the models don't know one of them."""
     return F.when(a.between(0, WIDTH - 1) & b.between(0, WIDTH - 1), a * WIDTH + b)
 
 
@@ -100,7 +101,8 @@ def fit_markov(samples: DataFrame) -> list[float]:
     strings fall back on equal chances for all characters and ordinary ones on
     how often each character occurs; without samples nothing looks random.
     """
-    steps = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: transition(F.col("token"), i))
+    codes = character_codes(F.col("token"))
+    steps = F.zip_with(codes, F.slice(codes, 2, F.length("token")), transition)
     counted = samples.where(F.length("token") > 1).select("random", F.explode(steps).alias("step")).where("step is not null").groupBy("random", "step").count().collect()
     counts = np.zeros((2, WIDTH, WIDTH))
     for row in counted:
@@ -113,16 +115,17 @@ def fit_markov(samples: DataFrame) -> list[float]:
 
 def looks_random(token: Column, ratios: list[float]) -> Column:
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    evidence = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                           lambda total, i: total + F.coalesce(F.get(table, transition(token, i)), F.lit(0.0)))
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+    evidence = F.aggregate(character_codes(token), start, lambda so_far, code: F.struct(
+        code.alias("last"), (so_far["total"] + F.coalesce(F.get(table, transition(so_far["last"], code)), F.lit(0.0))).alias("total")),
+        lambda x: x["total"])
     return (F.length(token) >= JUDGED) & (evidence >= F.greatest(F.lit(EVIDENCE), EVIDENCE_EACH * (F.length(token) - 1)))
 
 
 def judged(rows: DataFrame, samples: DataFrame | None = None) -> DataFrame:
-    """Scanned ``rows`` with ``spans``, the patterns' and the models', in place of the tokens."""
+    """Stored :func:`scanned` ``rows`` with ``spans``, the patterns' and the models', in place of the tokens."""
     if samples is None:
-        found = stored(rows.where((F.size("base") > 0) | (F.size("tokens") > 0)).select("base", "tokens"))
-        samples = labelled_tokens(found).unionByName(random_strings(rows.sparkSession))
+        samples = labelled_tokens(rows).unionByName(random_strings(rows.sparkSession))
     ratios = fit_markov(samples)
     return rows.withColumn("spans", F.array_sort(F.concat("base", F.filter("tokens", lambda t: looks_random(t["value"], ratios))))).drop("tokens")
 
@@ -134,7 +137,7 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     columns; a null text has no spans. ``samples`` (token, random) train the
     models in place of the corpus's own tokens and the drawn strings. Repeated rows are scanned each.
     """
-    return judged(scanned(docs), samples)
+    return judged(stored(scanned(docs)), samples)
 
 
 def redact_secrets(docs: DataFrame, samples: DataFrame | None = None, mark: str = "[SECRET]") -> DataFrame:
