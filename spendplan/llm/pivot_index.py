@@ -2,10 +2,13 @@
 
 Every vector is described by its nearest reference points (pivots), in
 order. Similar vectors see the same pivots nearby, so candidates are found
-through inverted lists, one per pivot: two vectors that share at least
-``SHARED`` of their ``NEAREST`` pivots are compared exactly, in the list of
-the first one they share. Long lists are cut into tiles, and each pair of
-tiles is compared by a task of its own.
+through inverted lists, one per pivot: two vectors that share any of their
+``NEAREST`` pivots are compared exactly, and linked in the list of the first
+one they share. Long lists are cut into tiles, and each pair of tiles is
+compared by a task of its own.
+
+No two pivots are close to each other. Several pivots inside one group of near
+copies would be ordered almost at random by its members, which then share none.
 
 Equal vectors are indexed once. A task returns the number of links of each
 vector and only those links that join two groups, so a clique of near copies
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 from spendplan.llm.components import components
 from spendplan.llm.shared import stored
 
-#: Pivots that describe a vector, and how many of them candidates share.
-NEAREST, SHARED = 8, 2
+#: Pivots that describe a vector, and the cosine that no two pivots exceed.
+NEAREST, APART = 8, 0.6
 #: Vectors from which the pivots are chosen, and rows of a tile.
 SAMPLE, TILE = 4096, 1024
 
@@ -41,9 +44,9 @@ def unit(vectors: pd.Series) -> np.ndarray:
 
 
 def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Unit vectors far from each other: each next pivot is the one least similar to those chosen."""
+    """At most ``count`` unit vectors far from each other: each next pivot is the one least similar to those chosen."""
     chosen, closest = [0], vectors @ vectors[0]
-    while len(chosen) < min(count, len(vectors)):
+    while len(chosen) < min(count, len(vectors)) and closest.min() <= APART:
         chosen.append(int(closest.argmin()))
         closest = np.maximum(closest, vectors @ vectors[chosen[-1]])
     return vectors[chosen]
@@ -62,13 +65,10 @@ def tile_links(rows: pd.DataFrame, pivot: int, least: float) -> pd.DataFrame:
     near &= node[a][:, None] != node[b][None, :]
     some_a, some_b = near.any(axis=1), near.any(axis=0)
     near, a, b = near[np.ix_(some_a, some_b)], a[some_a], b[some_b]
-    shared = np.zeros(near.shape, np.int8)
     for x in range(seen.shape[1]):
         for y in range(seen.shape[1]):
             same = seen[a, x][:, None] == seen[b, y][None, :]
-            shared += same
             near &= ~(same & (seen[a, x] < pivot)[:, None])
-    near &= shared >= min(SHARED, seen.shape[1])
     links = np.zeros(len(rows), np.int64)
     np.add.at(links, a, near @ copies[b])
     if side.any():
