@@ -1,11 +1,12 @@
 """Finding secrets: fixed patterns, and random-looking strings by character Markov models.
 
 The patterns find assignments of passwords and keys, access key ids and long
-hexadecimal strings. Two first-order Markov models then judge every other
-long token: one of random strings, one of ordinary identifiers. A token is a
-secret if its characters' transitions are much likelier under the first. The
-models are counted from labelled tokens. By default what the patterns found
-and a set of drawn strings are random, every other long token is ordinary.
+hexadecimal strings. Two first-order Markov models then judge every long token
+in the text outside these: one of random strings, one of ordinary identifiers.
+A token is a secret if its characters' transitions are much likelier under the
+first. The models are counted from labelled tokens. By default what the
+patterns found and a set of drawn strings are random, every other long token is
+ordinary.
 
 Everything is a Spark expression over whole texts. Positions are code points,
 the end exclusive.
@@ -61,12 +62,28 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans`` (by start), so that all else keeps its position."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        between = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
+        blank = F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], so_far["at"]), F.lit(0)))
+        return F.struct(F.greatest(span["end"], so_far["at"]).alias("at"), F.concat(so_far["out"], F.array(between, blank)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    rest = F.aggregate(spans, start, add, lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, x["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def scanned(docs: DataFrame) -> DataFrame:
-    """Each row as struct ``doc`` beside its pattern spans and the ``tokens`` outside them."""
+    """Each row as struct ``doc`` beside its pattern spans and the ``tokens`` outside them.
+
+    A token that a span touches is cut there; what is left of it counts like any other token.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), pattern_spans(text).alias("base"), located(text, TOKEN, "markov", len(PATTERNS)).alias("tokens"))
-    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return rows.withColumn("tokens", apart)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), pattern_spans(text).alias("base"))
+    rows = rows.select("doc", "base", blanked(F.coalesce("doc.text", F.lit("")), F.col("base")).alias("outside"))
+    return rows.select("doc", "base", located(F.col("outside"), TOKEN, "markov", len(PATTERNS)).alias("tokens"))
 
 
 def labelled_tokens(rows: DataFrame) -> DataFrame:
