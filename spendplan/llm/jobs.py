@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendplan.llm import mixing, packing, pivot_index, quality_rules, secret_scan, sharding, simhash, url_reputation, warc
+from spendplan.llm import (
+    merkle, mixing, packing, pivot_index, quality_ranking, quality_rules, secret_scan, sharding, simhash, url_reputation, vector_codes, warc)
 from spendplan.llm.shared import fresh_path
 from spendplan.sources.tables import read_table
 
@@ -54,3 +55,18 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every embedding at a cosine of 0.9."""
     return pivot_index.embedding_classes(read_table(spark, folder, "embeddings"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of eight bytes for every embedding, with their errors."""
+    return vector_codes.vector_codes(read_table(spark, folder, "embeddings"))
+
+
+def rank_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from which of two labelled ones is better."""
+    return quality_ranking.scored_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest of the whole table, and for every document the proof that it belongs there."""
+    return merkle.verified_documents(read_table(spark, folder, "documents"))
