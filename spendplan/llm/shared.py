@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -16,15 +17,24 @@ BUCKETS = 4096
 def fresh_path(spark: SparkSession, name: str) -> str:
     """An unused path in the folder that driver and executors share, ``spark.checkpoint.dir``.
 
-    A local folder is made only where the session names none.
+    A local folder is made only where the session names none and everything
+    runs on this machine; on a cluster each executor would write to its own
+    disk, so there a missing setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        folder = local_folder(spark.sparkContext.master)
         spark.sparkContext.setCheckpointDir(folder)
     return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def local_folder(master: str) -> str:
+    """A new folder on this machine, for a session whose executors are here too."""
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that the driver and all executors of {master} share")
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet in the shared folder and read back.
 
