@@ -48,9 +48,10 @@ def fit_at(effective: np.ndarray, revenue: np.ndarray, alpha: float) -> tuple[fl
     return error + alpha * float(beta @ beta), beta, float(y_mean - x_mean @ beta), r2
 
 
-def fit_carryover_model(clean: DataFrame, by: Sequence[str] = ("brand",), alpha: float = DEFAULT_ALPHA, rates: Sequence[float] = RATES) -> DataFrame:
+def fit_carryover_model(clean: DataFrame, by: Sequence[str] = ("brand",), alpha: float = DEFAULT_ALPHA, rates: Sequence[float] = RATES, step_days: int = 1) -> DataFrame:
     """Per segment and channel: by..., channel, carryover, coefficient, intercept, r2.
 
+    The rate is per ``step_days``: 7 for periods that are weeks.
     The smallest rate whose loss is within rounding of the least is taken.
     Rates that leave an effective spend of -1 or less are passed over; a
     segment without any other has no rows.
@@ -63,7 +64,7 @@ def fit_carryover_model(clean: DataFrame, by: Sequence[str] = ("brand",), alpha:
 
     def best_rate(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("period")
-        at = pd.to_datetime(rows["period"]).to_numpy().astype("datetime64[D]").astype(np.int64)
+        at = pd.to_datetime(rows["period"]).to_numpy().astype("datetime64[D]").astype(np.int64) / step_days
         spend, revenue = np.vstack(rows["spend"].to_list()).astype(float), rows["revenue"].to_numpy(float)
         fits = []
         for rate in sorted(rates):
