@@ -29,6 +29,8 @@ from spendplan.llm.shared import stored
 
 #: How the vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The text that stands for the vocabulary's one added token, whose id follows those of the merged bytes.
+ADDED = "<|endoftext|>"
 #: Three white-space characters with a space in the middle: there a space may belong to either side.
 WIDE_GAP = re.compile(r"\s \s")
 #: A worker remembers the ids of chunks up to this length, and of so many, before it starts afresh.
@@ -49,6 +51,8 @@ class ChunkIds(dict):
             merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
+        self.added = np.array([len(merges)], "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
@@ -59,6 +63,9 @@ class ChunkIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        return self.added.join(map(self.between, text.split(ADDED)))
+
+    def between(self, text: str) -> bytes:
         if WIDE_GAP.search(text):
             return self.encode(text)
         if len(self) > REMEMBERED:
@@ -99,8 +106,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
 
     ``docs``: doc_id, text; other columns are ignored. ``tokenizer`` is
     the path, on every executor, of a byte-level vocabulary's rank file; by
-    default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``. Special tokens in
-    a text are ordinary text. ``ids`` are the piece's token ids as little-endian
+    default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``. ``<|endoftext|>`` in
+    a text is the one id that the vocabulary has for it. ``ids`` are the piece's token ids as little-endian
     unsigned 32-bit integers (``numpy.frombuffer(ids, "<u4")``), ``start`` the
     ids of the document before the piece, ``offset`` its place in the
     sequence. A null or empty text is its separator alone; repeated rows are
