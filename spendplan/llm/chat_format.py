@@ -123,6 +123,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def conversation_log(conversations: DataFrame) -> DataFrame:
-    """Finished conversations (conv_id, turn, role, text) as a log of whole messages."""
-    return conversations.select("conv_id", F.col("turn").alias("seq"), F.lit(None).cast("string").alias("message"),
+    """Finished conversations (conv_id, turn, role, text) as a log of whole messages; repeated rows are messages each."""
+    return conversations.select("conv_id", F.col("turn").alias("seq"), F.monotonically_increasing_id().cast("string").alias("message"),
                                 F.lit("message").alias("kind"), "role", "text")
