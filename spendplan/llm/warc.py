@@ -28,7 +28,7 @@ from spendplan.llm.shared import stored
 VERSION, RECORD_END = b"WARC/1.1\r\n", "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payload bytes per chunk, block bytes per segment.
-CHUNK, SEGMENT = 8192, 65_536
+CHUNK, SEGMENT = 8192, 8192
 #: Smaller payloads are always stored.
 REVISITED_FROM = 1000
 #: What a reader that splits files at version lines could take for the start of a record.
