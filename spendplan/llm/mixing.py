@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendplan.llm.shared import BUCKETS, stored
+from spendplan.llm.shared import BUCKETS, quoted, stored
 
+#: Qualities whose keys the key ranges are made for; between them ranges are at most twice as full.
+RATES = (1.0, 0.5, 0.25, 0.125, 0.0625)
 #: ASCII white space separates words.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,9 +46,19 @@ def drawn(docs: DataFrame, source: str, size: Column, quality: Column, identity:
     uniform = (F.shiftrightunsigned(hashed, 11) + F.lit(0.5)) / F.lit(2.0**53)
     draw = -F.ln(uniform) / quality
     return docs.select(
-        F.struct(*docs.columns).alias("doc"), F.col(source).alias("source"), size.alias("size"),
+        F.struct(*map(quoted, docs.columns)).alias("doc"), F.col(source).alias("source"), size.alias("size"),
         F.struct(draw.alias("key"), hashed.alias("tie")).alias("draw"),
-    ).withColumn("bucket", F.least(F.floor((1 - F.exp(-F.col("draw.key"))) * BUCKETS), F.lit(BUCKETS - 1)).cast("int"))
+    ).withColumn("bucket", key_range(F.col("draw.key")))
+
+
+def key_range(key: Column) -> Column:
+    """One of ``BUCKETS`` ranges in the order of the keys, none with more than about 1 % of a large source.
+
+    Keys of documents of quality q are exponential with rate q. The mean of the
+    distribution functions of all ``RATES`` spreads each of them.
+    """
+    share = sum((1 - F.exp(-key * rate) for rate in RATES), F.lit(0.0)) / len(RATES)
+    return F.least(F.floor(share * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
 
 
 def sampled() -> Column:

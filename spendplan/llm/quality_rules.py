@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendplan.llm.shared import quoted
+
 #: Labelled documents that a list is learned from, taken by a hash of their ids.
 SAMPLE = 20_000
 SYMBOLS = "#*$%&|<>"
@@ -175,5 +177,5 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the base rules or the learned list reject; columns are kept."""
     rule = rejected_by(F.col("stats"), fit_rules(docs, labels))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), text_statistics("text").alias("stats"))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), text_statistics("text").alias("stats"))
     return rows.where(~base_failed(F.col("stats")) & rule.isNull()).select("doc.*")

@@ -14,11 +14,13 @@ the end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendplan.llm.shared import stored
+from spendplan.llm.shared import quoted, stored
 
 #: An assigned value counts from 6 characters on. The look at one letter first spares trying every name at every place.
 ASSIGN = r"""(?=[AaPpSsTt])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -35,25 +37,46 @@ EVIDENCE, EVIDENCE_EACH = 12.0, 0.35
 #: Transitions that a model's fallback counts for, from each character.
 FALLBACK = 200.0
 
+#: List elements or characters that are handled together, which keeps the time for long texts in proportion to their length.
+BLOCK = 512
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used.
+
+    Inside a higher-order function an expression is computed again for every element, an argument of one only once.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers ``values``, all before it combined, from 0 on.
+
+    Adding to a list copies it, so the values are taken in blocks, and the blocks' totals likewise.
+    """
+    def step(so_far: Column, total: Column) -> Column:
+        return F.struct(combine(so_far["total"], total).alias("total"), F.concat(so_far["list"], F.array(so_far["total"])).alias("list"))
+
+    start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("list"))
+    numbers = F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int"))
+    blocks = F.transform(numbers, lambda n: F.aggregate(F.slice(values, n * BLOCK + 1, BLOCK), start, step))
+    return bound(blocks, lambda parts: F.flatten(F.zip_with(
+        parts, F.aggregate(parts, start, lambda so_far, part: step(so_far, part["total"]))["list"],
+        lambda part, before: F.transform(part["list"], lambda total: combine(total, before)))))
+
+
 def located(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """All leftmost, non-overlapping matches as spans, by the lengths of matches and of the text between them."""
-    # An argument of a higher-order function is computed once; inside the function it would be once per element.
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-
-    def add(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + F.length(piece["between"])
-        end = start + F.length(piece["value"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        # the text behind the last match has no value
-        return F.when(piece["value"].isNull(), so_far).otherwise(
-            F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans")))
+    def span(piece: Column, before: Column) -> Column:
+        start = before + F.length(piece["between"])
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(piece["value"])).alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
 
-    none = F.array().cast(SPAN)
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)  # most texts have no match and are read once
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    # the text behind the last match has no value
+    spans = bound(F.filter(pieces, lambda piece: piece["value"].isNotNull()), lambda own: bound(
+        F.transform(own, lambda piece: F.length(piece["between"]) + F.length(piece["value"])), lambda each: F.zip_with(own, running(each, lambda a, b: a + b), span)))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))  # most texts have no match and are read once
 
 
 def pattern_spans(text: Column) -> Column:
@@ -62,17 +85,27 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
-def blanked(text: Column, spans: Column) -> Column:
-    """``text`` with spaces in place of ``spans`` (by start), so that all else keeps its position."""
+def excerpt(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters from ``start`` up to ``end`` of a text cut into blocks, without counting from its beginning."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor((end - 1) / BLOCK).cast("int")
+    part = F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % BLOCK + 1, end - start)
+    return F.when(end > start, part).otherwise("")
 
-    def add(so_far: Column, span: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        blank = F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], so_far["at"]), F.lit(0)))
-        return F.struct(F.greatest(span["end"], so_far["at"]).alias("at"), F.concat(so_far["out"], F.array(between, blank)).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = F.aggregate(spans, start, add, lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, x["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+def around(text: Column, spans: Column, instead: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``instead(span, reach)`` in place of its ``spans``, which run by start; ``reach`` is where the earlier ones end."""
+    length = F.length(text).alias("start"), F.length(text).alias("end")
+    ends = F.concat(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), F.array(F.struct(*length)))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    parts = bound(blocks, lambda cut: bound(ends, lambda own: bound(F.transform(own, lambda s: s["end"]), lambda each: F.zip_with(
+        own, running(each, lambda a, b: F.greatest(a, b)),
+        lambda s, reach: F.concat(excerpt(cut, reach, s["start"]), F.when(s["end"] > s["start"], instead(s, reach)).otherwise(""))))))
+    return F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(text)
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans`` (by start), so that all else keeps its position."""
+    return around(text, spans, lambda span, reach: F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], reach), F.lit(0))))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -81,7 +114,7 @@ def scanned(docs: DataFrame) -> DataFrame:
     A token that a span touches is cut there; what is left of it counts like any other token.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), pattern_spans(text).alias("base"))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), pattern_spans(text).alias("base"))
     rows = rows.select("doc", "base", blanked(F.coalesce("doc.text", F.lit("")), F.col("base")).alias("outside"))
     return rows.select("doc", "base", located(F.col("outside"), TOKEN, "markov", len(PATTERNS)).alias("tokens"))
 
@@ -160,14 +193,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
 def redact_secrets(docs: DataFrame, samples: DataFrame | None = None, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; ``n_chars``, if there, follows. Other rows stay as they are."""
 
-    def cut(so_far: Column, span: Column) -> Column:
-        between = F.substring("doc.text", so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        fresh = F.when((span["start"] >= so_far["at"]), F.concat(between, F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(span["end"], so_far["at"]).alias("at"), F.concat(so_far["out"], fresh).alias("out"))
-
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda x: F.concat(x["out"], F.substring("doc.text", x["at"] + 1, F.length("doc.text"))))
-    rows = find_secrets(docs, samples).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("doc.text")))
+    clean = around(F.col("doc.text"), F.col("spans"), lambda span, reach: F.when(span["start"] >= reach, F.lit(mark)).otherwise(""))
+    rows = find_secrets(docs, samples).withColumn("text", clean)
     changed = {"text": F.col("text"), "n_chars": F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("doc.n_chars")) if "n_chars" in docs.columns else None}
     return rows.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])
 

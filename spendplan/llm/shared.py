@@ -47,6 +47,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly that name, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def hash_bucket(hashed: Column) -> Column:
     """The range of a 64-bit hash: its leading bits, so buckets keep the hash's (unsigned) order."""
     return F.shiftrightunsigned(hashed, 52).cast("int")

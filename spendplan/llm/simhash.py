@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendplan.llm.components import components
-from spendplan.llm.shared import stored
+from spendplan.llm.shared import quoted, stored
 
 #: Rows of a tile, and shingles hashed at a time.
 TILE, BLOCK = 4096, 65_536
@@ -148,9 +148,9 @@ def one_of_each(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` without near copies: of every component one row stays, that with the smallest doc_id.
 
     Rows without an id come last, and rows that share the id in the order of a
-    hash. Columns are kept; their names must not be ``row_key``.
+    hash. Columns are kept, whatever their names.
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     keep = stored(classified(docs, width, radius).groupBy("component").agg(first).select("first.row_key"))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")

@@ -6,9 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendplan.llm.mixing import mix_documents, mixture_shares
+from spendplan.llm.mixing import key_range, mix_documents, mixture_shares
 from spendplan.llm.packing import pack_documents, packed_pieces
 from spendplan.llm.sharding import document_shards
 from tests.llm.rows import SCHEMA, documents, empty
@@ -83,8 +84,8 @@ def test_a_group_larger_than_a_shard_fills_as_few_as_it_needs(spark):
 def test_packed_sequences_hold_every_token_once(spark):
     docs = documents(spark)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    odd = spark.createDataFrame([(9000, "  wide   gaps \n \n and  more  ", "a", "x"), (9001, "<|endoftext|> 'tis", "a", "x")], docs.schema)
+    odd = spark.createDataFrame([(9000, "  wide   gaps \n \n and  more  ", "a", "x"), (9001, "<|endoftext|> 'tis", "a", "x"),
+                                 (9002, "end  <|endoftext|><|endoftext|>  \n <|endoftext| >", "a", "x")], docs.schema)
     docs = docs.unionByName(odd)
     want = defaultdict(list)
     for r in docs.collect():
@@ -99,3 +100,10 @@ def test_packed_sequences_hold_every_token_once(spark):
         stream += ids
     assert len(stream) == sum(len(d) for ds in want.values() for d in ds)
     assert packed_pieces(empty(spark)).count() == 0
+
+
+@pytest.mark.parametrize("quality", [0.1, 0.35, 1.0])
+def test_no_key_range_holds_much_of_a_source(spark, quality):
+    keys = spark.range(100_000).select((-F.ln((F.col("id") + 0.5) / 100_000) / quality).alias("key"))
+    ranges = keys.groupBy(key_range(F.col("key")).alias("range")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("range").collect()
+    assert max(r.n for r in ranges) < 1000 and all(a.high <= b.low for a, b in zip(ranges, ranges[1:]))
