@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendplan.operators import attribution, breaks, launch_effect, saturation
 from spendplan.plans.curated import BudgetCutPlan, CalendarPlan, WeeklyHistory
 from spendplan.sources import tables
 
@@ -24,3 +25,23 @@ def plan_budget_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def plan_budget_cut(spark: SparkSession, folder: str) -> DataFrame:
     """Each brand's budget cut by a fifth, within region budgets and channel limits."""
     return BudgetCutPlan(_history(spark, folder), tables.budget_scenarios(spark, folder), tables.region_budgets(spark, folder)).plan
+
+
+def response_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of months in which each brand's channel effects held, with their coefficients."""
+    return breaks.response_breaks(_history(spark, folder).by_brand)
+
+
+def plan_saturating_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel curves that level off, per brand, and its weekly spend split anew by them."""
+    return saturation.plan_saturating_spend(_history(spark, folder).by_brand)
+
+
+def regional_launch_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What every launch campaign added to its region's revenue."""
+    return launch_effect.regional_launch_effect(_history(spark, folder).by_region, tables.campaigns(spark, folder))
+
+
+def attribute_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions credited to the event types on the way to them."""
+    return attribution.attribute_conversions(tables.read_table(spark, folder, "events"))

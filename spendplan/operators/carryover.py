@@ -36,9 +36,8 @@ def carried_spend(spend: np.ndarray, days: np.ndarray, rate: float) -> np.ndarra
     return carried
 
 
-def fit_at(effective: np.ndarray, revenue: np.ndarray, alpha: float) -> tuple[float, np.ndarray, float, float | None]:
-    """Penalised loss, coefficients, intercept and r2 of revenue on ln(1 + effective spend)."""
-    x = np.log1p(effective)
+def fit_at(x: np.ndarray, revenue: np.ndarray, alpha: float) -> tuple[float, np.ndarray, float, float | None]:
+    """Penalised loss, non-negative coefficients, intercept and r2 of revenue on the features ``x`` (a row per period)."""
     x_mean, y_mean = x.mean(axis=0), revenue.mean()
     xc, yc = x - x_mean, revenue - y_mean
     beta = nonnegative_quadratic_solve(xc.T @ xc + alpha * np.eye(x.shape[1]), xc.T @ yc)
@@ -70,7 +69,7 @@ def fit_carryover_model(clean: DataFrame, by: Sequence[str] = ("brand",), alpha:
         for rate in sorted(rates):
             effective = carried_spend(spend, at, rate)
             if np.isfinite(effective).all() and (effective > -1).all():
-                fits.append((rate, *fit_at(effective, revenue, alpha)))
+                fits.append((rate, *fit_at(np.log1p(effective), revenue, alpha)))
         if not fits:
             return pd.DataFrame(columns=schema.fieldNames())
         enough = min(f[1] for f in fits) + 1e-9 * float(revenue @ revenue)
