@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendplan.operators import attribution, breaks, launch_effect, saturation
+from spendplan.operators import attribution, backtest, breaks, launch_effect, plausibility, pooling, saturation
+from spendplan.operators.lineage import materialize
+from spendplan.plans.budget import history_from, known_history
 from spendplan.plans.curated import BudgetCutPlan, CalendarPlan, WeeklyHistory
 from spendplan.sources import tables
 
@@ -45,3 +47,19 @@ def regional_launch_effect(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions credited to the event types on the way to them."""
     return attribution.attribute_conversions(tables.read_table(spark, folder, "events"))
+
+
+def pooled_channel_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel effects of every brand and region, sparse ones drawn towards those of all."""
+    return pooling.pooled_channel_effects(_history(spark, folder).by_region)
+
+
+def implausible_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose cost per thousand impressions is far from what their brand usually pays on the channel."""
+    return plausibility.implausible_costs(history_from(tables.campaign_records(spark, folder), tables.campaigns(spark, folder), carry=("Impressions",)))
+
+
+def backtest_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quarter's plan, made from the records known at its start, would have earned beside what was spent."""
+    history = known_history(tables.campaign_records(spark, folder), tables.campaigns(spark, folder))
+    return backtest.backtest_budget_plan(materialize(backtest.version_cells(history)))

@@ -120,6 +120,7 @@ def usable() -> Column:
 def _keep_usable(validated: DataFrame, strict: bool) -> DataFrame:
     if not strict:
         return validated.filter(usable())
+    where = F.concat(F.lit(" text in record "), F.col("Record_ID").cast("string")) if "Record_ID" in validated.columns else F.lit(" text")
     # One CASE predicate: a malformed row raises before any other filter can
     # discard it.
     return validated.filter(
@@ -129,8 +130,7 @@ def _keep_usable(validated: DataFrame, strict: bool) -> DataFrame:
                 F.concat(
                     F.lit("unreadable "),
                     F.regexp_replace("status", "malformed_", ""),
-                    F.lit(" text in record "),
-                    F.col("Record_ID").cast("string"),
+                    where,
                 )
             ),
         ).otherwise(F.col("status") == "ok")

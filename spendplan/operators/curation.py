@@ -43,13 +43,13 @@ def channel_names(spellings: DataFrame, attributes: DataFrame) -> DataFrame:
         "channel", "standard")
 
 
-def curated_history(current: DataFrame, attributes: DataFrame, names: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def curated_history(current: DataFrame, attributes: DataFrame, names: DataFrame, keep: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean rows of the ``current`` lines with brand and region filled from their campaign and standard channel names.
 
-    ``keep`` adds attributes of the campaign, such as its objective.
+    ``keep`` adds attributes of the campaign, such as its objective, ``carry`` other columns of the line, in lower case.
     """
     filled = attributes.select("campaign_id", F.col("brand").alias("_brand"), F.col("region").alias("_region"), *keep)
-    rows = clean_records(current, keep=("Region",)).join(filled, "campaign_id", "left").join(names, "channel", "left")
+    rows = clean_records(current, keep=("Region", *carry)).join(filled, "campaign_id", "left").join(names, "channel", "left")
     return rows.select(
         "record_id", "campaign_id", F.coalesce("brand", "_brand").alias("brand"), F.coalesce("Region", "_region").alias("region"),
-        "period", F.coalesce("standard", "channel").alias("channel"), "cost", "roi", "revenue", *keep)
+        "period", F.coalesce("standard", "channel").alias("channel"), "cost", "roi", "revenue", *keep, *[F.col(c).alias(c.lower()) for c in carry])

@@ -20,6 +20,7 @@ from spendplan.config import DEFAULT_ALPHA, DEFAULT_BASE_SPEND, DEFAULT_BUDGET
 from spendplan.functions.parsing import standard_date_text
 from spendplan.operators import allocation as A
 from spendplan.operators import history as H
+from spendplan.operators.backtest import known_versions
 from spendplan.operators.cleaning import clean_records, unusable_records
 from spendplan.operators.curation import campaign_attributes, channel_names, curated_history
 from spendplan.operators.grid import model_grid
@@ -279,12 +280,20 @@ def current_records_plan(records: DataFrame, budgets: DataFrame, **kw) -> Budget
     return BudgetPlan(current_records(records.select("Record_ID", "Campaign_ID", "Brand", *VERSION_ORDER)), budgets, **kw)
 
 
-def history_from(records: DataFrame, campaigns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def history_from(records: DataFrame, campaigns: DataFrame, keep: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
     """The curated history of raw ``records``; see :func:`spendplan.operators.curation.curated_history`."""
     attributes = campaign_attributes(campaigns)
     names = channel_names(records.select(F.col("Channel_Used").alias("channel")), attributes)
-    current = current_records(records.select("Record_ID", "Campaign_ID", "Brand", "Region", *VERSION_ORDER))
-    return curated_history(current, attributes, names, keep)
+    current = current_records(records.select("Record_ID", "Campaign_ID", "Brand", "Region", *carry, *VERSION_ORDER))
+    return curated_history(current, attributes, names, keep, carry)
+
+
+def known_history(records: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Like :func:`history_from`, with every version that was the latest known on some quarter's first day, and those quarters."""
+    attributes = campaign_attributes(campaigns)
+    names = channel_names(records.select(F.col("Channel_Used").alias("channel")), attributes)
+    versions = known_versions(records.select("Record_ID", "Campaign_ID", "Brand", "Region", *VERSION_ORDER))
+    return curated_history(versions, attributes, names, carry=("known_from", "known_until"))
 
 
 def equal_budgets(cells: DataFrame, by: Sequence[str], budget: float) -> DataFrame:
