@@ -81,6 +81,16 @@ def test_a_group_larger_than_a_shard_fills_as_few_as_it_needs(spark):
     assert len(shards) <= 5  # half of all rows need four
 
 
+def test_links_stay_whole_where_every_document_has_one(spark):
+    pairs = spark.range(8000).selectExpr("id as doc_id", "concat('text of pair ', id div 2) as text")
+    rows = document_shards(pairs, 8).groupBy("text_crc32").agg(F.count_distinct("shard").alias("shards"))
+    assert rows.where("shards > 1").count() <= 20  # of 4000
+    loads = [r[0] for r in document_shards(pairs, 8).groupBy("shard").agg(F.sum("size")).select("sum(size)").collect()]
+    assert len(loads) == 8 and max(loads) - min(loads) <= 100
+    few = spark.range(1600).selectExpr("id as doc_id", "concat('one of sixteen texts ', id % 16 + 10) as text", "1 as shard", "'x' as mass")
+    assert document_shards(few, 8).groupBy("text_crc32").agg(F.count_distinct("shard").alias("shards")).where("shards > 1").count() == 0
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     docs = documents(spark)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
