@@ -1,11 +1,15 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-Every vector is described by its nearest reference points (pivots), in
-order. Similar vectors see the same pivots nearby, so candidates are found
-through inverted lists, one per pivot: two vectors that share any of their
-``NEAREST`` pivots are compared exactly, and linked in the list of the first
-one they share. Long lists are cut into tiles, and each pair of tiles is
-compared by a task of its own.
+Every vector is described by its nearest reference points (pivots). Similar
+vectors see the same pivots nearby, so candidates are found through inverted
+lists, one per pivot: two vectors that share at least ``SHARED`` pivots are
+compared exactly, in the list of the first one they share. Long lists are cut
+into tiles, and each pair of tiles is compared by a task of its own.
+
+Real embeddings often share a direction, which would make every vector see the
+same pivots. So the mean is subtracted before pivots are chosen and ordered;
+cosines are verified with the vectors as they came. How many pivots describe a
+vector is fitted too: just enough for pairs at the least cosine to meet.
 
 No two pivots are close to each other. Several pivots inside one group of near
 copies would be ordered almost at random by its members, which then share none.
@@ -25,8 +29,10 @@ from pyspark.sql import functions as F
 from spendplan.llm.components import components
 from spendplan.llm.shared import stored
 
-#: Pivots that describe a vector, and the cosine that no two pivots exceed.
-NEAREST, APART = 8, 0.6
+#: Pivots that similar vectors have in common, and the cosine that no two pivots exceed.
+SHARED, APART = 2, 0.6
+#: Share of trial pairs that must meet in the index.
+MET = 0.98
 #: Vectors from which the pivots are chosen, and rows of a tile.
 SAMPLE, TILE = 4096, 1024
 
@@ -52,23 +58,48 @@ def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[chosen]
 
 
-def tile_links(rows: pd.DataFrame, pivot: int, least: float) -> pd.DataFrame:
-    """Verified links among ``rows`` (node, copies, vector, pivots, side) of one list whose first shared pivot is ``pivot``.
+def nearness(vectors: np.ndarray, centre: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Pivot numbers, nearest first, of each unit vector as seen from ``centre``."""
+    return np.argsort(-((vectors - centre) @ pivots.T), axis=1, kind="stable")
+
 
-    Sides 0 and 1 are two tiles and only meet each other; a single tile, side 0, meets itself.
+def description_length(vectors: np.ndarray, centre: np.ndarray, pivots: np.ndarray, least: float) -> int:
+    """How many nearest pivots must describe a vector so that similar ones share ``SHARED`` of them.
+
+    Tried on pairs of sampled unit vectors: those that are similar, and for
+    the others the point between them that is just similar to the first.
+    """
+    shared = min(SHARED, len(pivots))
+    a, b = vectors, np.roll(vectors, 1, axis=0)
+    cosine = (a * b).sum(axis=1, keepdims=True)
+    similar = cosine[:, 0] >= least
+    across = b - cosine * a
+    across /= np.maximum(np.sqrt((across * across).sum(axis=1, keepdims=True)), 1e-300)
+    b = np.where(similar[:, None], b, least * a + (1 - least * least) ** 0.5 * across)
+    ranks = [np.argsort(nearness(side, centre, pivots), axis=1) for side in (a, b)]
+    enough = np.partition(np.maximum(*ranks), shared - 1, axis=1)[:, shared - 1] + 1
+    return int(max(np.quantile(enough[kind], MET, method="higher") for kind in (similar, ~similar) if kind.any()))
+
+
+def tile_links(rows: pd.DataFrame, pivot: int, shared: int, least: float) -> pd.DataFrame:
+    """Verified links among ``rows`` (node, copies, vector, pivots, side) of one list.
+
+    Links need ``shared`` common pivots, the first of which is ``pivot``. Sides 0 and 1 are two tiles and only meet each other; a single tile, side 0, meets itself.
     """
     node, copies, side = (rows[c].to_numpy() for c in ("node", "copies", "side"))
-    vectors, seen = unit(rows["vector"]), np.sort(np.stack(rows["pivots"]), axis=1)
+    vectors = unit(rows["vector"])
     a = np.flatnonzero(side == 0)
     b = np.flatnonzero(side == 1) if side.any() else a
     near = vectors[a] @ vectors[b].T >= least
     near &= node[a][:, None] != node[b][None, :]
     some_a, some_b = near.any(axis=1), near.any(axis=0)
     near, a, b = near[np.ix_(some_a, some_b)], a[some_a], b[some_b]
-    for x in range(seen.shape[1]):
-        for y in range(seen.shape[1]):
-            same = seen[a, x][:, None] == seen[b, y][None, :]
-            near &= ~(same & (seen[a, x] < pivot)[:, None])
+    if near.any():
+        seen, place = np.unique(np.stack(rows["pivots"]), return_inverse=True)
+        sees = np.zeros((len(rows), len(seen)), np.float32)
+        np.put_along_axis(sees, place.reshape(len(rows), -1), 1, axis=1)
+        earlier = sees[:, seen < pivot]
+        near &= (sees[a] @ sees[b].T >= shared) & (earlier[a] @ earlier[b].T == 0)
     links = np.zeros(len(rows), np.int64)
     np.add.at(links, a, near @ copies[b])
     if side.any():
@@ -104,18 +135,24 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     if not count:
         return vectors.sparkSession.createDataFrame([], "node long, links long, other long")
     sample = vectors.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toPandas()
+    known = unit(sample["vector"])
+    centre = known.mean(axis=0)
+    seen = known - centre
+    seen /= np.maximum(np.sqrt((seen * seen).sum(axis=1, keepdims=True)), 1e-300)
     # lists grow as fast as their number
-    pivots = choose_pivots(unit(sample["vector"]), max(16, int(count**0.5)))
-    nearest = min(NEAREST, len(pivots))
+    pivots = choose_pivots(seen, max(16, int(count**0.5)))
+    nearest, shared = description_length(known, centre, pivots, least), min(SHARED, len(pivots))
 
     @F.pandas_udf("array<int>")
     def permutation(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(np.argsort(-(unit(batch) @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int32)))
+        return pd.Series(list(np.sort(nearness(unit(batch), centre, pivots)[:, :nearest], axis=1).astype(np.int32)))
 
+    # The first of several shared pivots is never among a vector's last ones, so those need no entry.
+    entries = F.explode(F.slice("pivots", 1, nearest - shared + 1)).alias("pivot")
     described = stored(vectors.withColumn("pivots", permutation("vector")))
-    lengths = stored(described.select(F.explode("pivots").alias("pivot")).groupBy("pivot").count().select(
+    lengths = stored(described.select(entries).groupBy("pivot").count().select(
         "pivot", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")))
-    listed = described.withColumn("pivot", F.explode("pivots")).join(lengths, "pivot").withColumn(
+    listed = described.select("*", entries).join(lengths, "pivot").withColumn(
         "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     met = listed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "pivot", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"),
@@ -124,7 +161,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         if key[1] != key[2] and rows["side"].nunique() < 2:
             return pd.DataFrame({"node": [], "links": [], "other": []}, dtype="int64")
-        return tile_links(rows, int(key[0]), least)
+        return tile_links(rows, int(key[0]), shared, least)
 
     return met.groupBy("pivot", "low", "high").applyInPandas(compare, "node long, links long, other long")
 
