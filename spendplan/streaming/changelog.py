@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendplan.operators.segments import join_on
+
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
@@ -32,3 +34,12 @@ def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def rows_of_latest_change(spark: SparkSession, table: str, changes: str, keys: Sequence[str]) -> DataFrame | None:
+    """Per key, all rows of ``table`` from the latest batch that ``changes`` names for it; None before the first batch."""
+    rows, changed = read_log(spark, table), read_log(spark, changes)
+    if rows is None or changed is None:
+        return None
+    latest = changed.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return join_on(rows, latest, [*keys, "batch_id"], how="left_semi", null_safe=keys)

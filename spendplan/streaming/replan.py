@@ -29,7 +29,7 @@ from spendplan.operators.cleaning import clean_records
 from spendplan.operators.history import channel_period_totals
 from spendplan.operators.segments import join_on
 from spendplan.plans.budget import BudgetPlan
-from spendplan.streaming.changelog import latest_rows, read_log, write_batch
+from spendplan.streaming.changelog import latest_rows, read_log, rows_of_latest_change, write_batch
 from spendplan.streaming.totals import CELL_KEYS, _trigger, record_stream
 
 RECOMMENDATION_COLUMNS = ("brand", "scenario", "channel", "marginal_roi", "recommended_budget", "even_split_budget")
@@ -76,14 +76,10 @@ def start_replanning(
 
 def published_recommendations(spark: SparkSession, out: str, by: Sequence[str] = ("brand",)) -> DataFrame:
     """Per brand, the recommendation rows of the latest batch that changed it."""
-    by = list(by)
-    changes = read_log(spark, f"{out}/changed_brands")
-    recs = read_log(spark, f"{out}/recommendations")
-    if changes is None or recs is None:
+    current = rows_of_latest_change(spark, f"{out}/recommendations", f"{out}/changed_brands", by)
+    if current is None:
         return spark.createDataFrame(
             [], "brand string, scenario string, channel string, marginal_roi double, "
             "recommended_budget double, even_split_budget double"
         )
-    latest = changes.groupBy(*by).agg(F.max("batch_id").alias("batch_id"))
-    current = join_on(recs, latest, [*by, "batch_id"], how="left_semi", null_safe=by)
     return current.select(*RECOMMENDATION_COLUMNS)
