@@ -65,14 +65,19 @@ def shrunk(level: DataFrame, name: str) -> DataFrame:
 def host_reputation(pages: DataFrame, deviations: float = 1.645) -> DataFrame:
     """Every host with its estimated ``share`` of good pages and the lower ``bound`` of it.
 
-    ``pages``: host, good (1, 0 or null where unlabelled).
+    ``pages``: host, good (1, 0 or null where unlabelled). Ports don't matter
+    to a host's domain. An IP address is a domain of its own, and all addresses
+    share one suffix.
     """
-    labels = F.split("host", r"\.")
+    name = F.regexp_replace("host", r":\d*$", "")
+    address = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    labels = F.split(name, r"\.")
     two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")
     three = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3), ".")
     long = two.isin(*LONG_SUFFIXES)
     hosts = stored(pages.groupBy("host").agg(F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).select(
-        "*", F.when(long, three).otherwise(two).alias("domain"), F.when(long, two).otherwise(F.element_at(labels, -1)).alias("suffix")))
+        "*", F.when(address, name).when(long, three).otherwise(two).alias("domain"),
+        F.when(address, "[]").when(long, two).otherwise(F.element_at(labels, -1)).alias("suffix")))
     counts = [F.sum("labelled").alias("labelled"), F.sum("good").alias("good")]
     total = hosts.agg(*counts).first()
     overall = ((total["good"] or 0) + 1) / ((total["labelled"] or 0) + 2)
