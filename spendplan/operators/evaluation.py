@@ -158,9 +158,20 @@ def rolling_coefficients(cells: DataFrame, by: Sequence[str] = ("brand",), alpha
 
 
 N_REPLICATES = 200  # bootstrap refits per segment
+PERIODS_TOGETHER = 20_000  # about so many periods of a segment are resampled in one task
 INTERVAL = (0.025, 0.975)  # two-sided 95 % percentile interval
 
 
+def side_by_side(design: DataFrame, k: Sequence[str], periods: int = PERIODS_TOGETHER) -> DataFrame:
+    """The same rows with a segment's periods next to each other, those of a long segment in several tasks.
+
+    Sums of a segment then leave one task or a few, not every one.
+    """
+    sizes = design.groupBy(*k).agg(F.ceil(F.count(F.lit(1)) / periods).alias("_parts"))
+    parted = join_on(design, sizes, k).withColumn("_part", F.pmod(F.xxhash64("period"), F.col("_parts")))
+    return parted.repartition(*k, "_part").sortWithinPartitions(*k, "_part").drop("_part", "_parts")
+
+
 def bootstrap_coefficient_intervals(cells: DataFrame, by: Sequence[str] = ("brand",), alpha: float = DEFAULT_ALPHA,
                                     replicates: int = N_REPLICATES, seed: int = 17,
                                     interval: tuple[float, float] = INTERVAL) -> DataFrame:
@@ -175,7 +186,7 @@ def bootstrap_coefficient_intervals(cells: DataFrame, by: Sequence[str] = ("bran
     design, _, k = _design(cells, by)
     design = materialize(design)
     unit = [*k, "replicate"]
-    stats = sufficient_statistics(design, k, replicates=replicates, seed=seed)
+    stats = sufficient_statistics(side_by_side(design, k), k, replicates=replicates, seed=seed)
     sol = solve_units(stats, unit, [alpha])
     draws = sol.select(*k, "replicate", F.explode(F.arrays_zip("channels", "beta")).alias("z")).select(
         *k, F.col("z.channels").alias("channel"), F.col("z.beta").alias("coefficient")

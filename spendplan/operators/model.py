@@ -25,7 +25,7 @@ No data-sized group ever reaches Python, the driver or a single task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,6 +115,42 @@ def _moment_rows(X: np.ndarray, yc: np.ndarray) -> np.ndarray:
     return np.hstack([np.ones((n, 1)), X, yc[:, None], (yc * yc)[:, None], X * yc[:, None], X[:, iu] * X[:, ju]])
 
 
+def partial_sums(batches: Iterable[pd.DataFrame], unit: Sequence[str], names: Sequence[str], replicates: int,
+                 flush_units: int) -> Iterator[pd.DataFrame]:
+    """Summed moment vectors of design rows, a few at a time.
+
+    At most ``flush_units`` sums are held, each replicate's counted, but always those of one unit.
+    """
+    held = max(1, flush_units // max(replicates, 1))
+    acc: dict = {}
+
+    def flush():
+        out = []
+        for key, (channels, shift, constant, m) in acc.items():
+            base = {**dict(zip(unit, key)), "channels": channels, "y_shift": shift, "y_constant": constant}
+            out.extend({**base, "replicate": r, "m": m[r]} for r in range(replicates)) if replicates else out.append({**base, "m": m})
+        acc.clear()
+        return pd.DataFrame(out, columns=names)
+
+    for pdf in batches:
+        for key, g in pdf.groupby(unit, dropna=False, sort=False):
+            key = key if isinstance(key, tuple) else (key,)
+            key = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in key)
+            if key not in acc and len(acc) >= held:
+                yield flush()
+            X = np.vstack(g["x"].to_numpy()).astype(np.float64)
+            yc = (g["revenue"] - g["y_shift"]).to_numpy(dtype=np.float64)
+            Z = _moment_rows(X, yc)
+            part = poisson_weights(g["_seed"].to_numpy(), replicates).T @ Z if replicates else Z.sum(axis=0)
+            first = g.iloc[0]
+            if key in acc:
+                acc[key][3] += part
+            else:
+                acc[key] = [list(first["channels"]), float(first["y_shift"]), bool(first["y_constant"]), part]
+    if acc:
+        yield flush()
+
+
 def sufficient_statistics(design: DataFrame, unit: Sequence[str], replicates: int = 0, seed: int = 17,
                           flush_units: int = 256) -> DataFrame:
     """Per fitting unit: summed moment vector ``m`` plus the unit's channels and shift.
@@ -145,41 +181,10 @@ def sufficient_statistics(design: DataFrame, unit: Sequence[str], replicates: in
     )
     names = schema.fieldNames()
 
-    def partial_sums(batches):
-        acc: dict = {}
-
-        def flush():
-            out = []
-            for key, (channels, shift, constant, m) in acc.items():
-                base = dict(zip(unit, key))
-                if replicates:
-                    out.extend({**base, "replicate": r, "channels": channels, "y_shift": shift,
-                                "y_constant": constant, "m": m[r].tolist()} for r in range(replicates))
-                else:
-                    out.append({**base, "channels": channels, "y_shift": shift, "y_constant": constant,
-                                "m": m.tolist()})
-            acc.clear()
-            return pd.DataFrame(out, columns=names)
-
-        for pdf in batches:
-            for key, g in pdf.groupby(unit, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                key = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in key)
-                X = np.vstack(g["x"].to_numpy()).astype(np.float64)
-                yc = (g["revenue"] - g["y_shift"]).to_numpy(dtype=np.float64)
-                Z = _moment_rows(X, yc)
-                part = poisson_weights(g["_seed"].to_numpy(), replicates).T @ Z if replicates else Z.sum(axis=0)
-                first = g.iloc[0]
-                if key in acc:
-                    acc[key][3] += part
-                else:
-                    acc[key] = [list(first["channels"]), float(first["y_shift"]), bool(first["y_constant"]), part]
-            if len(acc) >= flush_units:
-                yield flush()
-        if acc:
-            yield flush()
+    def partials_of(batches):
+        return partial_sums(batches, unit, names, replicates, flush_units)
 
-    partials = rows.mapInPandas(partial_sums, schema)
+    partials = rows.mapInPandas(partials_of, schema)
     group = [*unit, *(["replicate"] if replicates else [])]
     return partials.groupBy(*group).agg(
         vector_to_array(Summarizer.sum(array_to_vector(F.col("m")))).alias("m"),

@@ -6,9 +6,12 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spendplan.operators import evaluation as E
+from spendplan.operators.model import partial_sums
 from tests.test_model import brute_force
 
 CHANNELS = ("a", "b", "c")
@@ -107,3 +110,22 @@ def test_period_positions_cross_days(spark):
     )
     got = E.period_positions(design, ["brand"]).orderBy("period").select("pos", "n_total").collect()
     assert [(r.pos, r.n_total) for r in got] == [(i, 5) for i in range(5)]
+
+
+def test_resampled_sums_are_held_for_few_segments_at_a_time():
+    rows = pd.DataFrame({"brand": [f"b{i // 2}" for i in range(100)], "channels": [["a"]] * 100, "x": [[float(i)] for i in range(100)],
+                         "revenue": 1.0, "y_shift": 0.0, "y_constant": False, "_seed": range(100)})
+    names = ["brand", "replicate", "channels", "y_shift", "y_constant", "m"]
+    parts = list(partial_sums([rows[:51], rows[51:]], ["brand"], names, replicates=40, flush_units=80))
+    assert max(map(len, parts)) <= 80
+    together = pd.concat(parts).groupby(["brand", "replicate"])["m"].sum()
+    whole = pd.concat(partial_sums([rows], ["brand"], names, replicates=40, flush_units=10_000)).set_index(["brand", "replicate"])["m"]
+    assert len(together) == 50 * 40 and all(np.allclose(together[key], whole[key]) for key in whole.index)
+
+
+def test_periods_of_a_segment_lie_side_by_side(spark):
+    rows = [(f"b{i % 7}" if i % 7 else None, i) for i in range(700)]
+    design = spark.createDataFrame(rows, "brand string, period long").repartition(8)
+    dealt = E.side_by_side(design, ["brand"], periods=1000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.period, r.brand) for r in dealt) == sorted((p, b) for b, p in rows)
+    assert len({(r.brand, r.task) for r in dealt}) == 7
