@@ -41,10 +41,14 @@ VERSION_ORDER = ("Loaded_At", "Source_File", "Date", "Channel_Used", "Acquisitio
 
 
 def current_records(raw: DataFrame) -> DataFrame:
-    """The current version of every Record_ID, with the raw columns unchanged."""
+    """The current version of every Record_ID, with the raw columns unchanged.
+
+    Choosing the greatest struct sorts the rows, so they are dealt out by line
+    first: tasks then sort a share that doesn't depend on how files are split.
+    """
     rest = [c for c in raw.columns if c not in VERSION_ORDER and c != "Record_ID"]
     version = F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in rest])
-    latest = raw.groupBy("Record_ID").agg(F.max(version).alias("_v"))
+    latest = raw.repartition("Record_ID").groupBy("Record_ID").agg(F.max(version).alias("_v"))
     return latest.select("Record_ID", *[F.col(f"_v.{c}").alias(c) for c in (*VERSION_ORDER, *rest)]).select(
         *raw.columns
     )

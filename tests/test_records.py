@@ -60,6 +60,17 @@ def test_duplicates_are_whole_line_copies_only(spark):
     assert got == {"f.csv": (1, 2), "g.csv": (1, 1)}
 
 
+def exchanged(df):
+    """The parts of the plan before (below) and after its first exchange of rows."""
+    after, _, before = df._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning")
+    return before, after
+
+
+def test_lines_are_dealt_out_before_versions_are_sorted(spark):
+    before, after = exchanged(R.current_records(spark.createDataFrame([line(1, "$1", T0)], RAW_SCHEMA)))
+    assert "Sort" in after and "Sort" not in before
+
+
 def test_late_arrivals(spark):
     rows = [line(1, "$10", dt.datetime(2024, 1, 8, 23, 59, 59)),     # 7 days 23:59:59 late: late
             line(2, "$20", dt.datetime(2024, 1, 8, 0, 0, 0)),        # exactly 7 days: not late
