@@ -119,10 +119,20 @@ def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
     return current_records(published_rows(spark, curated_dir).select(*RAW_COLUMNS))
 
 
+def line_digest(raw: DataFrame) -> Column:
+    """SHA-256 of all values of a line, each with its length, so that lines have the same digest only if they are equal."""
+    texts = [F.col(f"`{c}`").cast("string") for c in raw.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def duplicate_records(raw: DataFrame) -> DataFrame:
-    """Per export file: groups of lines equal in every column, and the extra copies."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    return groups.groupBy(F.col("Source_File").alias("source_file")).agg(
+    """Per export file: groups of lines equal in every column, and the extra copies.
+
+    Lines are compared by their digests, so whole lines needn't be shuffled.
+    """
+    lines = raw.select(F.col("Source_File").alias("source_file"), line_digest(raw).alias("_line"))
+    groups = lines.groupBy("_line", "source_file").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    return groups.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("duplicate_groups"),
         F.sum(F.col("_n") - 1).alias("extra_rows"),
     )

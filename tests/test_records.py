@@ -60,12 +60,24 @@ def test_duplicates_are_whole_line_copies_only(spark):
     assert got == {"f.csv": (1, 2), "g.csv": (1, 1)}
 
 
+def test_duplicates_differ_in_nulls_and_where_fields_end(spark):
+    made_up = [("a", "b1:c", None), ("ab", "1:c", None), ("a", None, "b"), ("a", "b", None), ("a", "", "b"), ("a", None, "b"), (None, "-", "b"), ("-", None, "b")]
+    rows = spark.createDataFrame(made_up, "Source_File string, Notes string, Brand string")
+    assert [tuple(r) for r in R.duplicate_records(rows).collect()] == [("a", 1, 1)]
+
+
 def exchanged(df):
     """The parts of the plan before (below) and after its first exchange of rows."""
     after, _, before = df._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning")
     return before, after
 
 
+def test_duplicates_are_found_without_shuffling_whole_lines(spark):
+    raw = spark.createDataFrame([line(1, "$1", T0)] * 2, RAW_SCHEMA)
+    plan = R.duplicate_records(raw)._jdf.queryExecution().executedPlan().toString()
+    assert not any("Notes" in row for row in plan.splitlines() if "Exchange" in row)
+
+
 def test_lines_are_dealt_out_before_versions_are_sorted(spark):
     before, after = exchanged(R.current_records(spark.createDataFrame([line(1, "$1", T0)], RAW_SCHEMA)))
     assert "Sort" in after and "Sort" not in before
