@@ -11,7 +11,7 @@ import pytest
 
 from spendplan.llm import merkle
 from spendplan.llm.merkle import manifest, verified_documents
-from spendplan.llm.quality_ranking import fit_ranking, learn_ranking, scored_documents
+from spendplan.llm.quality_ranking import FEATURES, PENALTY, features, fit_ranking, learn_ranking, scored_documents
 from spendplan.llm.vector_codes import exact_products, vector_codes
 
 
@@ -158,3 +158,24 @@ def test_weights_recover_preferences():
     good = rows @ [2.0, -1.0, 0.0] + draw.logistic(size=4000) > 0
     weights = learn_ranking(rows, good).weights
     assert weights[0] > 0 > weights[1] and abs(weights[0] / weights[1] + 2) < 0.3 and abs(weights[2]) < 0.2 * weights[0]
+
+
+def test_every_labelled_document_and_pair_counts():
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(300, len(FEATURES)))
+    good = rows[:, 0] - rows[:, 1] + draw.logistic(size=300) > 0.5
+    ranking = learn_ranking(rows, good)
+    pairs = (rows[good][:, None] - rows[~good][None]).reshape(-1, len(FEATURES))
+    scale = np.sqrt((pairs * pairs).mean(axis=0))
+    slope = (pairs / scale).T @ (1 / (1 + np.exp(pairs @ ranking.weights))) / len(pairs) - PENALTY * ranking.weights * scale
+    assert np.abs(slope).max() < 1e-3  # no better weights over all pairs
+    assert ranking.cut == pytest.approx(np.quantile(rows @ ranking.weights, 1 - good.mean(), method="midpoint"))
+
+
+def test_ranking_learns_from_labels_in_every_partition(spark):
+    draw = random.Random(6)
+    rows = [(i, prose(draw, i % 3 == 0), int(i % 3 > 0)) for i in range(300)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string, quality int"), spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int")
+    whole = learn_ranking(np.array([features(r[1]) for r in rows]), np.array([r[2] == 1 for r in rows]))
+    spread = fit_ranking(docs.drop("quality").repartition(7), labels)
+    assert spread.weights == pytest.approx(whole.weights, rel=1e-3, abs=1e-3) and spread.cut == pytest.approx(whole.cut, rel=1e-3, abs=1e-3)
