@@ -30,10 +30,13 @@ def read_log(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the latest batch (keys may be null)."""
+    """Per key, the row written by the latest batch (keys may be null).
+
+    A batch writes a key once, so each column can be chosen by itself; numbers
+    are then compared in a hash table, where whole rows would have to be sorted.
+    """
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def rows_of_latest_change(spark: SparkSession, table: str, changes: str, keys: Sequence[str]) -> DataFrame | None:

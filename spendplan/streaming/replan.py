@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendplan.config import DEFAULT_ALPHA, DEFAULT_BASE_SPEND
 from spendplan.operators.cleaning import clean_records
 from spendplan.operators.history import channel_period_totals
+from spendplan.operators.lineage import materialize
 from spendplan.operators.segments import join_on
 from spendplan.plans.budget import BudgetPlan
 from spendplan.streaming.changelog import latest_rows, read_log, rows_of_latest_change, write_batch
@@ -51,22 +52,19 @@ def start_replanning(
     cells = channel_period_totals(clean_records(record_stream(spark, records_folder, files_per_batch)))
 
     def replan(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed_cells = batch.persist()
-        try:
-            if changed_cells.isEmpty():
-                return
-            write_batch(changed_cells, f"{out}/cells", batch_id)
-            changed = changed_cells.select(*by).distinct()
-            log = read_log(session, f"{out}/cells")
-            current = latest_rows(log, CELL_KEYS).select(*CELL_KEYS, "total_spend", "total_revenue", "n_rows")
-            affected = join_on(current, changed, list(by), how="left_semi")
-            plan = BudgetPlan(None, budgets, by=tuple(by), alpha=alpha, base_spend=base_spend, cells_rows=affected)
-            write_batch(plan.recommendation_table(), f"{out}/recommendations", batch_id)
-            # readers turn to the new rows only now, when all of them are there
-            write_batch(changed, f"{out}/changed_brands", batch_id)
-        finally:
-            changed_cells.unpersist()
+        # the batch itself is read once, as reading it again would update the state again; all else
+        # runs in the caller's session, since a stream's own session doesn't adapt plans to the data
+        write_batch(batch, f"{out}/cells", batch_id)
+        changed = spark.read.schema(batch.schema).parquet(f"{out}/cells/batch_id={batch_id}").select(*by).distinct()
+        if changed.isEmpty():
+            return
+        log = read_log(spark, f"{out}/cells").where(F.col("batch_id") <= batch_id)
+        affected = materialize(latest_rows(join_on(log, changed, list(by), how="left_semi"), CELL_KEYS))
+        plan = BudgetPlan(None, budgets, by=tuple(by), alpha=alpha, base_spend=base_spend, cells_rows=affected)
+        write_batch(plan.recommendation_table(), f"{out}/recommendations", batch_id)
+        # readers turn to the new rows only now, when all of them are there
+        write_batch(changed, f"{out}/changed_brands", batch_id)
+        affected.unpersist()
 
     return _trigger(
         cells.writeStream.outputMode("update").foreachBatch(replan).option("checkpointLocation", f"{checkpoint}/replan"),

@@ -18,6 +18,7 @@ from spendplan.operators.history import channel_period_totals
 from spendplan.plans.budget import BudgetPlan
 from spendplan.sources.columns import MissingColumnsError
 from spendplan.sources.landing import RAW_SCHEMA, landed_table, read_export_files, start_landing, write_export_files
+from spendplan.streaming.changelog import latest_rows
 from spendplan.streaming.replan import published_recommendations, start_replanning
 from spendplan.streaming.totals import current_cells, current_defect_counts, start_cell_totals, start_record_validation
 
@@ -142,3 +143,21 @@ def test_replanning_equals_a_full_run(spark, scratch):
     for key in want:
         assert got[key].recommended_budget == pytest.approx(want[key].recommended_budget, abs=0.011)
         assert got[key].marginal_roi == pytest.approx(want[key].marginal_roi, rel=1e-8)
+
+
+def test_replanning_updates_the_totals_once_per_batch(spark, scratch):
+    work, records, arriving, _, _ = _arrive_in_two_parts(spark, scratch, "once")
+    budgets = spark.createDataFrame([("North Co", "base", 1000.0)], "brand string, scenario string, budget double")
+    records.repartition(1).write.parquet(arriving)
+    query = start_replanning(spark, arriving, budgets, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    query.awaitTermination()
+    updated = sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"])
+    assert updated == channel_period_totals(clean_records(records)).count()
+
+
+def test_latest_numbers_are_chosen_without_sorting(spark):
+    log = spark.createDataFrame([("a", 1.0, 5, 0), ("a", None, 7, 2), (None, 2.0, 1, 1), ("a", 3.0, 6, 1)],
+                                "brand string, spend double, n_rows long, batch_id int")
+    latest = latest_rows(log, ["brand"])
+    assert {tuple(r) for r in latest.collect()} == {("a", None, 7), (None, 2.0, 1)}
+    assert "SortAggregate" not in latest._jdf.queryExecution().toString()
