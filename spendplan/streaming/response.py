@@ -29,20 +29,34 @@ from spendplan.streaming.changelog import read_log, rows_of_latest_change, write
 from spendplan.streaming.totals import CELL_KEYS, _trigger, record_stream
 
 MODEL_SCHEMA = "brand string, channel string, coefficient double, intercept double, r2 double, n_records bigint"
+BROADCAST_IDS = 3_000_000  # up to so many ids are sent to every executor, so that other lines needn't be shuffled
 # most significant first when versions of a line are compared
 _VERSION = (*VERSION_ORDER, "Campaign_ID", "Brand", "Region")
 
 
-def changed_lines(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def repeated_lines(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Record_ID of the lines of ``batch`` that it holds more than once or that came before; nothing but ids is shuffled."""
+    ids = batch.select("Record_ID", F.lit(True).alias("_new"))
+    if earlier is not None:
+        ids = ids.unionByName(earlier.select("Record_ID", F.lit(False).alias("_new")))
+    return ids.groupBy("Record_ID").agg(F.count("*").alias("_n"), F.max("_new").alias("_new")).where("_new and _n > 1").select("Record_ID")
+
+
+def changed_lines(batch: DataFrame, earlier: DataFrame | None, repeated: DataFrame) -> DataFrame:
     """Lines of ``batch`` with a newer version than any before: Record_ID, ``line`` and the version ``replaced`` (or null).
 
-    ``earlier``: what this function returned for the batches before.
+    ``earlier``: what this function returned for the batches before. Only
+    ``repeated`` lines are compared; the others pass as they are.
     """
-    arrived = batch.groupBy("Record_ID").agg(F.max(F.struct(*_VERSION)).alias("line"))
+    def latest(versions: DataFrame, name: str) -> DataFrame:
+        return join_on(versions, repeated, ["Record_ID"], how="left_semi").groupBy("Record_ID").agg(F.max("line").alias(name))
+
+    arrived = batch.select("Record_ID", F.struct(*_VERSION).alias("line"))
+    none = F.lit(None).cast(arrived.schema["line"].dataType).alias("replaced")
+    once, again = join_on(arrived, repeated, ["Record_ID"], how="left_anti").select("*", none), latest(arrived, "line")
     if earlier is None:
-        return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["line"].dataType))
-    known = earlier.join(arrived.select("Record_ID"), "Record_ID", "left_semi").groupBy("Record_ID").agg(F.max("line").alias("replaced"))
-    return arrived.join(known, "Record_ID", "left").where("replaced is null or line > replaced")
+        return once.unionByName(again.select("*", none))
+    return once.unionByName(join_on(again, latest(earlier, "replaced"), ["Record_ID"], how="left").where("replaced is null or line > replaced"))
 
 
 def cell_changes(lines: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -78,7 +92,11 @@ def start_response_models(
     def refit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         log = read_log(session, f"{out}/lines")
-        write_batch(changed_lines(batch, None if log is None else log.where(F.col("batch_id") < batch_id)), f"{out}/lines", batch_id)
+        earlier = None if log is None else log.where(F.col("batch_id") < batch_id)
+        repeated = materialize(repeated_lines(batch, earlier))
+        few = repeated.count() <= BROADCAST_IDS
+        write_batch(changed_lines(batch, earlier, F.broadcast(repeated) if few else repeated), f"{out}/lines", batch_id)
+        repeated.unpersist()
         lines = session.read.parquet(f"{out}/lines/batch_id={batch_id}")
         write_batch(cell_changes(lines, campaign_attributes(campaigns)), f"{out}/cells", batch_id)
         changed = session.read.parquet(f"{out}/cells/batch_id={batch_id}").select("brand").distinct()
