@@ -127,15 +127,17 @@ def spend_pivot(grid: DataFrame, by: Sequence[str] = ("brand",)) -> DataFrame:
     """Wide spend matrix: one row per (segment, period), one column per channel, 0 where nothing was spent.
 
     The column list is the distinct channel texts, read to the driver. A
-    column's metadata holds its exact text under ``channel``.
+    column's metadata holds its exact text under ``channel``. Every task puts
+    its part of a period into one wide row before anything is shuffled.
     """
     names = [r[0] for r in grid.select("channel").distinct().collect()]
     k = [*by, "period"]
     columns = channel_columns(names, k)
-    wide = grid.withColumn("channel", F.element_at(F.create_map(*[F.lit(x) for pair in columns.items() for x in pair]), F.col("channel"))) if columns else grid
-    wide = wide.groupBy(*k).pivot("channel", list(columns.values())).agg(F.first("spend"))
-    return wide.select(*k, *[
-        F.coalesce(wide[f"`{column}`"], F.lit(0.0)).alias(column, metadata={"channel": name}) for name, column in columns.items()])
+    if not columns:
+        return grid.select(*k).distinct()
+    return grid.groupBy(*k).agg(*[
+        F.coalesce(F.max(F.when(F.col("channel") == name, F.col("spend"))), F.lit(0.0)).alias(column, metadata={"channel": name})
+        for name, column in columns.items()])
 
 
 # --- reference SQL (DuckDB) over the view campaign_records ------------------------

@@ -68,3 +68,10 @@ def test_regional_and_bare_plans_spend_their_budgets(spark, data_dir):
     assert rows and all(r.spent == pytest.approx(budgets[r.region_budget_id], abs=0.2) for r in rows)
     bare = jobs.plan_budget_four_columns(spark, folder).collect()
     assert sum(r.recommended_budget for r in bare) == pytest.approx(1_000_000, abs=0.5)
+
+
+def test_the_pivot_shuffles_one_wide_row_per_period(spark):
+    rows = [("A", None, "Email", 5.0), ("A", None, "Video", -2.0), (None, None, "Email", 0.0)]
+    wide = spend_pivot(spark.createDataFrame(rows, "brand string, period timestamp_ntz, channel string, spend double"))
+    assert {tuple(r) for r in wide.collect()} == {("A", None, 5.0, -2.0), (None, None, 0.0, 0.0)}
+    assert wide._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2  # one before the shuffle, one after
