@@ -23,6 +23,10 @@ def folded(texts: pd.Series) -> pd.Series:
     return texts.map(_letters_and_digits, na_action="ignore")
 
 
+#: Computed where it stands: Spark would move conditions on its result below the grouping of names, and so fold the name of every row.
+folded = folded.asNondeterministic()
+
+
 def campaign_attributes(campaigns: DataFrame) -> DataFrame:
     """brand, region, objective and primary_channel per campaign_id; of repeated ids, the greatest row counts."""
     row = F.max(F.struct("brand", "region", "objective", "primary_channel")).alias("_c")

@@ -6,8 +6,11 @@ import tempfile
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from spendplan.operators import curation
 from spendplan.operators import versions as V
 from spendplan.operators.carryover import fit_carryover_model
 from spendplan.operators.cleaning import clean_records
@@ -38,6 +41,23 @@ def test_names_are_standard_and_gaps_filled_from_the_campaign(spark):
     assert (got[0].brand, got[0].region, got[0].objective, got[99].brand) == ("Acme", "North", "launch", "Own")
 
 
+def test_names_are_folded_once_per_spelling_however_many_campaigns_have_them(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    fold = curation.folded.func
+
+    def counted(texts: pd.Series) -> pd.Series:
+        seen.add(len(texts))
+        return fold(texts)
+
+    watched = F.pandas_udf(counted, "string")
+    monkeypatch.setattr(curation, "folded", watched if curation.folded.deterministic else watched.asNondeterministic())
+    campaigns = spark.createDataFrame([(i, "Acme", "West", None, ("Email", "Video")[i % 2]) for i in range(300)], CAMPAIGNS)
+    spellings = spark.createDataFrame([("e-mail",), ("VIDEO",), ("video",)] * 50, "channel string")
+    names = curation.channel_names(spellings, curation.campaign_attributes(campaigns))
+    assert {tuple(r) for r in names.collect()} == {("e-mail", "Email"), ("VIDEO", "Video"), ("video", "Video")}
+    assert 0 < seen.value <= 2 + 3
+
+
 def test_versions_open_only_where_a_text_changes_and_batches_may_come_in_any_order(spark, scratch):
     day = [T0 + dt.timedelta(days=i) for i in range(4)]
     loads = [line(1, "$1", day[0]), line(1, "$2", day[1]), line(1, "$1", day[2]), line(1, "$1", day[3]), line(1, None, day[3], source="a.csv")]
